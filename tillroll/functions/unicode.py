@@ -6,13 +6,18 @@ only runs on register names, a small column next to the sales feed.
 
 from __future__ import annotations
 
+import sys
 import unicodedata
 
 import pandas as pd
+from pyspark import cloudpickle
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
+# shipped by value: executors run it without importing this package
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 
 @F.pandas_udf(StringType())
 def nfc(names: pd.Series) -> pd.Series:

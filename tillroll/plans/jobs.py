@@ -161,6 +161,7 @@ def customer_daily_summary_asof(spark, tables_dir) -> DataFrame:
 
 
 def report_reconciliation(spark, tables_dir) -> DataFrame:
+    """Per sale date, the feed total against the totals of both daily reports."""
     t = _t(spark, tables_dir)
     sales = t.sales()
     return reports.reconcile(sales, reports.customer_daily_summary(sales, t.register()),
@@ -235,3 +236,94 @@ def sales_sample_by_date(spark, tables_dir) -> DataFrame:
     sales = _t(spark, tables_dir).sales(keep=("feed_file", "line_no")).where(F.col("sale_date").isNotNull())
     return sketches.sample_rows(sales, 0.01, 42, ["feed_file", "line_no"]).select(
         "feed_file", "line_no", *SALES_COLUMNS)
+
+
+# ------------------------------------------------------------------ written reports
+
+def _scratch(spark, name):
+    from tillroll.session import scratch_path
+    return scratch_path(spark, name)
+
+
+def customer_summary_csv_write(spark, tables_dir) -> DataFrame:
+    """Write the customer summary as headered CSV by sale date and read it back."""
+    from tillroll.plans.daily_job import CUSTOMER_COLUMNS, CUSTOMER_SUMMARY_SCHEMA
+    from tillroll.sinks.reports import read_table, write_table
+    out = _scratch(spark, "customer-summary-csv")
+    summary = customer_daily_summary(spark, tables_dir)
+    write_table(summary, out, "csv", "sale_date")
+    return read_table(spark, out, CUSTOMER_SUMMARY_SCHEMA, "csv").select(*CUSTOMER_COLUMNS)
+
+
+def product_balance_parquet_write(spark, tables_dir) -> DataFrame:
+    """Write the product balance as Parquet by sale date and read it back."""
+    from tillroll.plans.daily_job import PRODUCT_BALANCE_SCHEMA, PRODUCT_COLUMNS
+    from tillroll.sinks.reports import read_table, write_table
+    out = _scratch(spark, "product-balance-parquet")
+    balance = product_daily_balance(spark, tables_dir)
+    write_table(balance, out, "parquet", "sale_date")
+    return read_table(spark, out, PRODUCT_BALANCE_SCHEMA, "parquet").select(*PRODUCT_COLUMNS)
+
+
+def _first_delivery_january(spark, tables_dir) -> DataFrame:
+    """Customer summary from first deliveries only, for sale dates in January 2024."""
+    from tillroll.sources.feed import delivery_seq
+    t = _t(spark, tables_dir)
+    lines = t.feed_lines.where(delivery_seq(F.col("feed_file")) == 1)
+    summary = reports.customer_daily_summary(t.sales(lines=lines), t.register())
+    return summary.where(F.col("sale_date").between(F.lit("2024-01-01").cast("date"),
+                                                    F.lit("2024-01-31").cast("date")))
+
+
+def _overwrite_scenario(spark, tables_dir, mode: str) -> DataFrame:
+    from tillroll.plans.daily_job import CUSTOMER_COLUMNS, CUSTOMER_SUMMARY_SCHEMA
+    from tillroll.sinks.reports import read_table, write_table
+    out = _scratch(spark, f"customer-summary-{mode}")
+    write_table(customer_daily_summary(spark, tables_dir), out, "parquet", "sale_date")
+    write_table(_first_delivery_january(spark, tables_dir), out, "parquet", "sale_date", overwrite=mode)
+    return read_table(spark, out, CUSTOMER_SUMMARY_SCHEMA, "parquet").select(*CUSTOMER_COLUMNS)
+
+
+def summary_partition_overwrite(spark, tables_dir) -> DataFrame:
+    """Replace only January 2024's date folders of a written customer summary."""
+    return _overwrite_scenario(spark, tables_dir, "partitions")
+
+
+def summary_full_overwrite(spark, tables_dir) -> DataFrame:
+    """Replace a written customer summary completely with a January 2024 recomputation."""
+    return _overwrite_scenario(spark, tables_dir, "all")
+
+
+def summary_date_range_read(spark, tables_dir) -> DataFrame:
+    """Read one month of a written customer summary, pruning other date folders."""
+    from tillroll.plans.daily_job import CUSTOMER_COLUMNS, CUSTOMER_SUMMARY_SCHEMA
+    from tillroll.sinks.reports import read_date_range, write_table
+    out = _scratch(spark, "customer-summary-range")
+    write_table(customer_daily_summary(spark, tables_dir), out, "parquet", "sale_date")
+    return read_date_range(spark, out, CUSTOMER_SUMMARY_SCHEMA, "2024-01-01", "2024-01-31").select(
+        *CUSTOMER_COLUMNS)
+
+
+def report_reconciliation_written(spark, tables_dir, out: str) -> DataFrame:
+    """Write the reconciliation as Parquet next to the reports and read it back."""
+    report_reconciliation(spark, tables_dir).write.mode("overwrite").parquet(out)
+    return spark.read.parquet(out)
+
+
+def sales_fixed_width_encode(spark, tables_dir) -> DataFrame:
+    """Encode decoded sales back into 31-character lines, write them as text, read them back."""
+    from tillroll.sinks.fixed_width import write_fixed_width
+    out = _scratch(spark, "sales-fixed-width")
+    write_fixed_width(_t(spark, tables_dir).sales(), out)
+    return spark.read.text(out)
+
+
+def sales_typed_landing(spark, tables_dir) -> DataFrame:
+    """Decode every line once into a typed Parquet table partitioned by sale date."""
+    from tillroll.plans.landing import LANDED_COLUMNS, typed_sales
+    out = _scratch(spark, "typed-sales")
+    typed = typed_sales(_t(spark, tables_dir).feed_lines)
+    spread = F.pmod(F.xxhash64("feed_file", "line_no"), F.lit(4))
+    (typed.repartition(F.col("sale_date"), spread).write.mode("overwrite")
+     .partitionBy("sale_date").parquet(out))
+    return spark.read.parquet(out).select(*LANDED_COLUMNS)
