@@ -38,6 +38,8 @@ CASES = [
     ("registered_without_sales", R.REGISTERED_WITHOUT_SALES_SQL),
     ("product_amount_quantiles", R.PRODUCT_AMOUNT_QUANTILES_SQL),
     ("report_reconciliation", R.REPORT_RECONCILIATION_SQL),
+    ("feed_file_profile", R.FEED_FILE_PROFILE_SQL),
+    ("feed_resent_files", R.FEED_RESENT_FILES_SQL),
 ]
 
 

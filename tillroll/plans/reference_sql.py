@@ -255,3 +255,63 @@ FEED_ERROR_SUMMARY_SQL = SALES_DECODE_QUARANTINE_SQL.replace(
     "       sale_id, customer_id, product_id, amount, sale_date\nFROM judged",
     "SELECT reason, count(*) AS lines, count(DISTINCT feed_file) AS files, min(received_at) AS first_received_at,\n"
     "       max(received_at) AS last_received_at FROM judged WHERE reason IS NOT NULL GROUP BY reason")
+
+FEED_FILE_PROFILE_SQL = SALES_DECODE_QUARANTINE_SQL.replace(
+    "SELECT feed_file, line_no, CASE WHEN reason IS NULL THEN 'ok' ELSE 'quarantined' END AS status, reason, value,\n"
+    "       sale_id, customer_id, product_id, amount, sale_date\nFROM judged",
+    """, per_file AS (
+  SELECT feed_file, min(received_at) AS received_at, count(*) AS lines,
+         count(*) FILTER (WHERE reason = 'blank') AS blank_lines,
+         count(*) FILTER (WHERE reason IS NOT NULL) AS quarantined_lines,
+         CAST(sum(amount) AS DECIMAL(38,2)) AS total_amount, min(sale_date) AS min_sale_date,
+         max(sale_date) AS max_sale_date
+  FROM judged GROUP BY feed_file)
+SELECT feed_file, CAST(strptime(regexp_extract(feed_file, '_([0-9]{8})_', 1), '%Y%m%d') AS DATE) AS business_day,
+       CAST(regexp_extract(feed_file, '_([0-9]+)\\.txt$', 1) AS INTEGER) AS delivery_seq, received_at, lines,
+       blank_lines, quarantined_lines, total_amount, min_sale_date, max_sale_date,
+       CAST(CAST(timezone('UTC', received_at) AS DATE)
+            - CAST(strptime(regexp_extract(feed_file, '_([0-9]{8})_', 1), '%Y%m%d') AS DATE) AS INTEGER) AS delay_days
+FROM per_file""")
+
+FEED_RESENT_FILES_SQL = """
+WITH files AS (
+  SELECT feed_file, regexp_extract(feed_file, '^pos([0-9]+)_', 1) AS store,
+         regexp_extract(feed_file, '_([0-9]{8})_', 1) AS bday,
+         CAST(regexp_extract(feed_file, '_([0-9]+)\\.txt$', 1) AS INTEGER) AS seq,
+         count(*) AS line_count, min(received_at) AS received_at
+  FROM sale_feed GROUP BY feed_file
+), pairs AS (
+  SELECT a.feed_file AS original_file, b.feed_file AS repeat_file, a.line_count, a.received_at AS a_at,
+         b.received_at AS b_at
+  FROM files a JOIN files b ON a.store = b.store AND a.bday = b.bday AND a.seq < b.seq AND a.line_count = b.line_count
+), matches AS (
+  SELECT p.original_file, p.repeat_file, count(*) AS m
+  FROM pairs p JOIN sale_feed l ON l.feed_file = p.original_file
+  JOIN sale_feed r ON r.feed_file = p.repeat_file AND r.line_no = l.line_no AND r.value = l.value
+  GROUP BY ALL)
+SELECT p.original_file, p.repeat_file, p.line_count,
+       CAST(floor((epoch_us(p.b_at) - epoch_us(p.a_at)) / 1000000) AS BIGINT) AS delay_seconds
+FROM pairs p JOIN matches m USING (original_file, repeat_file) WHERE m.m = p.line_count"""
+
+DAILY_TOTALS_WATERMARK_SQL = _with(_DECODED) + f"""
+, files AS (SELECT feed_file, min(received_at) AS received_at FROM sale_feed GROUP BY feed_file)
+, marks AS (
+  SELECT feed_file, CAST(timezone('UTC', max(received_at) OVER (ORDER BY received_at, feed_file
+         ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) - INTERVAL 7 DAYS) AS DATE) AS wm_date FROM files)
+, judged AS (
+  SELECT d.*, m.wm_date IS NOT NULL AND d.sale_date < m.wm_date AS late
+  FROM decoded d JOIN marks m USING (feed_file) WHERE d.sale_date IS NOT NULL)
+SELECT sale_date, CAST(sum(amount) FILTER (WHERE NOT late) AS DECIMAL(21,2)) AS total_amount,
+       count(sale_id) FILTER (WHERE NOT late) AS sale_count,
+       {_avg('sum(amount) FILTER (WHERE NOT late)', 'count(amount) FILTER (WHERE NOT late)')} AS avg_ticket,
+       count(*) FILTER (WHERE late) AS late_lines
+FROM judged GROUP BY sale_date"""
+
+FEED_ARRIVAL_MONITOR_SQL = SALES_DECODE_QUARANTINE_SQL.replace(
+    "SELECT feed_file, line_no, CASE WHEN reason IS NULL THEN 'ok' ELSE 'quarantined' END AS status, reason, value,\n"
+    "       sale_id, customer_id, product_id, amount, sale_date\nFROM judged",
+    """SELECT CAST(timezone('UTC', date_trunc('hour', timezone('UTC', received_at))) AS TIMESTAMPTZ) AS arrival_hour,
+       count(DISTINCT feed_file) AS files, count(*) AS lines,
+       count(*) FILTER (WHERE reason IS NOT NULL) AS quarantined,
+       CAST(sum(amount) AS DECIMAL(38,2)) AS total_amount
+FROM judged GROUP BY ALL""")
