@@ -327,3 +327,36 @@ def sales_typed_landing(spark, tables_dir) -> DataFrame:
     (typed.repartition(F.col("sale_date"), spread).write.mode("overwrite")
      .partitionBy("sale_date").parquet(out))
     return spark.read.parquet(out).select(*LANDED_COLUMNS)
+
+
+# ------------------------------------------------------------------ analytics
+
+FORECAST_CUTOFF = "2024-12-04 00:00:00"
+
+
+def product_daily_forecast(spark, tables_dir) -> DataFrame:
+    """Daily totals for the 20 leading products over 2024-12-04..31, trained on files received before."""
+    from tillroll.operators.forecast import leading_products, same_weekday_forecast
+    t = _t(spark, tables_dir)
+    training_lines = t.feed_lines.where(F.col("received_at") < F.lit(FORECAST_CUTOFF).cast("timestamp"))
+    training = t.sales(lines=training_lines)
+    daily = (training.where(F.col("product_id").isNotNull() & F.col("sale_date").isNotNull())
+             .groupBy("product_id", "sale_date").agg(F.sum("amount").alias("total")))
+    return same_weekday_forecast(daily, leading_products(training, 20), "2024-12-04", "2024-12-31",
+                                 "2024-12-04").select("product_id", "sale_date", "predicted_total")
+
+
+def customer_segments(spark, tables_dir) -> DataFrame:
+    """Spending segments per customer, named from the current register."""
+    from tillroll.operators.segments import customer_features, segment_customers
+    t = _t(spark, tables_dir)
+    seg = segment_customers(customer_features(t.sales()))
+    names = register_ops.current(t.register()).select("customer_id", "name")
+    return seg.join(names, "customer_id", "left").select(
+        "customer_id", "name", "active_days", "sale_count", "total_amount", "avg_ticket", "segment", "segment_name")
+
+
+def sales_amount_anomalies(spark, tables_dir) -> DataFrame:
+    """Sales whose amount is far outside their product's usual range for that weekday."""
+    from tillroll.operators.anomalies import amount_anomalies
+    return amount_anomalies(_t(spark, tables_dir).sales(keep=("feed_file", "line_no")))

@@ -12,7 +12,7 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 
 from tillroll.functions.fixed_width import SALES_LAYOUT, layout_from_table
-from tillroll.sources.feed import classify_lines, decode_sales
+from tillroll.sources.feed import classify_lines, decode_sales, read_feed_table
 from tillroll.sources.register import parse_register_lines
 
 
@@ -29,7 +29,7 @@ class InputTables:
 
     @property
     def feed_lines(self) -> DataFrame:
-        return self.read("sale_feed")
+        return read_feed_table(self.spark, self.path("sale_feed"))
 
     @property
     def register_lines(self) -> DataFrame:

@@ -28,7 +28,20 @@ FEED_NAME_RE = r"^pos([0-9]+)_([0-9]{8})_([0-9]+)\.txt$"
 
 def read_feed_table(spark: SparkSession, path: str) -> DataFrame:
     """A table of delivered lines: feed_file, line_no, received_at, value."""
-    return spark.read.parquet(path)
+    return spread_small_input(spark.read.parquet(path))
+
+
+def spread_small_input(df: DataFrame) -> DataFrame:
+    """Round-robin a scan that yields fewer splits than the cluster has cores.
+
+    A table stored as one large row group is read by a single task, which
+    would then decode every line alone.  Large inputs split into many tasks
+    on their own and are returned unchanged, so no shuffle is added at scale.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df
 
 
 def read_feed_files(spark: SparkSession, path: str) -> DataFrame:
