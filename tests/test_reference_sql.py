@@ -40,6 +40,8 @@ CASES = [
     ("report_reconciliation", R.REPORT_RECONCILIATION_SQL),
     ("feed_file_profile", R.FEED_FILE_PROFILE_SQL),
     ("feed_resent_files", R.FEED_RESENT_FILES_SQL),
+    ("product_daily_balance_dedup", R.PRODUCT_DAILY_BALANCE_DEDUP_SQL),
+    ("customer_daily_summary_dedup", R.CUSTOMER_DAILY_SUMMARY_DEDUP_SQL),
 ]
 
 

@@ -63,12 +63,14 @@ def duplicate_lines(lines: DataFrame) -> DataFrame:
 def resent_files(lines: DataFrame) -> DataFrame:
     """Pairs of files of one store and business day whose (line_no, value) sets are equal.
 
-    Files are first fingerprinted (line count and two independent
-    order-free hashes of their lines); only files sharing a fingerprint
-    within a store and day are compared line by line, through a join on
-    (line_no, value), so the exact check touches only candidate files.
+    Files are fingerprinted (line count and two independent order-free
+    hashes of their lines) and grouped by store, day and fingerprint.  Each
+    file of a group is then checked line by line against the group's first
+    delivery only, so the exact check reads every candidate line once
+    however many copies a file has; equal files are equal to each other,
+    and pairs are formed among the confirmed files of a group.
     """
-    fp_lines = lines.select(
+    keyed = lines.select(
         "feed_file", "line_no", "value", "received_at",
         F.regexp_extract("feed_file", FEED_NAME_RE, 1).alias("store_code"),
         F.regexp_extract("feed_file", FEED_NAME_RE, 2).alias("bday"),
@@ -76,39 +78,32 @@ def resent_files(lines: DataFrame) -> DataFrame:
     ).where(F.col("seq").isNotNull())
     h1 = F.xxhash64(F.col("line_no"), F.col("value"))
     h2 = F.hash(F.col("value"), F.col("line_no"))
-    files = fp_lines.groupBy("feed_file", "store_code", "bday", "seq").agg(
+    files = keyed.groupBy("feed_file", "store_code", "bday", "seq").agg(
         F.count(F.lit(1)).alias("line_count"),
         F.sum(h1.cast("decimal(38,0)")).alias("h1"),
         F.sum(h2.cast("decimal(38,0)")).alias("h2"),
         F.min("received_at").alias("received_at"),
     )
-    a = files.alias("a")
-    b = files.alias("b")
-    candidates = a.join(b, (F.col("a.store_code") == F.col("b.store_code"))
-                        & (F.col("a.bday") == F.col("b.bday"))
-                        & (F.col("a.line_count") == F.col("b.line_count"))
-                        & (F.col("a.h1") == F.col("b.h1")) & (F.col("a.h2") == F.col("b.h2"))
-                        & (F.col("a.seq") < F.col("b.seq"))).select(
+    group = ["store_code", "bday", "line_count", "h1", "h2"]
+    groups = (files.groupBy(*group)
+              .agg(F.count(F.lit(1)).alias("copies"), F.min_by("feed_file", "seq").alias("rep_file"))
+              .where(F.col("copies") >= 2))
+    candidates = files.join(groups, group)
+    cand_lines = keyed.join(candidates.select("feed_file", "rep_file"), "feed_file").select(
+        "feed_file", "rep_file", "line_no", "value")
+    rep_lines = keyed.join(groups.select(F.col("rep_file").alias("feed_file")), "feed_file", "left_semi").select(
+        F.col("feed_file").alias("rep_file"), "line_no", "value")
+    matched = (cand_lines.join(rep_lines, ["rep_file", "line_no", "value"])
+               .groupBy("feed_file").agg(F.count(F.lit(1)).alias("matches")))
+    confirmed = (candidates.join(matched, "feed_file")
+                 .where(F.col("matches") == F.col("line_count"))
+                 .select("feed_file", "rep_file", "seq", "line_count", "received_at"))
+    a, b = confirmed.alias("a"), confirmed.alias("b")
+    pairs = a.join(b, (F.col("a.rep_file") == F.col("b.rep_file")) & (F.col("a.seq") < F.col("b.seq")))
+    return pairs.select(
         F.col("a.feed_file").alias("original_file"), F.col("b.feed_file").alias("repeat_file"),
-        F.col("a.line_count").alias("line_count"),
-        F.col("a.received_at").alias("orig_at"), F.col("b.received_at").alias("rep_at"))
-    # exact confirmation: every line of the original has an equal line in the repeat
-    cand_files = candidates.select(F.col("original_file").alias("feed_file")).union(
-        candidates.select(F.col("repeat_file").alias("feed_file"))).distinct()
-    cl = lines.join(cand_files, "feed_file", "left_semi").select("feed_file", "line_no", "value")
-    left = cl.alias("l")
-    right = cl.alias("r")
-    pairs = candidates.select("original_file", "repeat_file")
-    matched = (pairs.join(left, F.col("l.feed_file") == F.col("original_file"))
-               .join(right, (F.col("r.feed_file") == F.col("repeat_file"))
-                     & (F.col("r.line_no") == F.col("l.line_no"))
-                     & (F.col("r.value") == F.col("l.value")))
-               .groupBy("original_file", "repeat_file").agg(F.count(F.lit(1)).alias("matches")))
-    confirmed = candidates.join(matched, ["original_file", "repeat_file"]).where(
-        F.col("matches") == F.col("line_count"))
-    return confirmed.select(
-        "original_file", "repeat_file", F.col("line_count").cast("bigint"),
-        F.floor((F.unix_micros("rep_at") - F.unix_micros("orig_at")) / F.lit(1_000_000))
+        F.col("a.line_count").cast("bigint").alias("line_count"),
+        F.floor((F.unix_micros("b.received_at") - F.unix_micros("a.received_at")) / F.lit(1_000_000))
         .cast("bigint").alias("delay_seconds"),
     )
 

@@ -323,9 +323,8 @@ def sales_typed_landing(spark, tables_dir) -> DataFrame:
     from tillroll.plans.landing import LANDED_COLUMNS, typed_sales
     out = _scratch(spark, "typed-sales")
     typed = typed_sales(_t(spark, tables_dir).feed_lines)
-    spread = F.pmod(F.xxhash64("feed_file", "line_no"), F.lit(4))
-    (typed.repartition(F.col("sale_date"), spread).write.mode("overwrite")
-     .partitionBy("sale_date").parquet(out))
+    # rebalance: adaptive execution splits a heavy date into several files and merges light ones
+    typed.hint("rebalance", "sale_date").write.mode("overwrite").partitionBy("sale_date").parquet(out)
     return spark.read.parquet(out).select(*LANDED_COLUMNS)
 
 

@@ -42,11 +42,11 @@ def typed_sales(lines: DataFrame) -> DataFrame:
 
 def land(spark: SparkSession, landing_path: str, table_path: str, checkpoint_path: str,
          max_files_per_trigger: int | None = None, available_now: bool = True,
-         files_per_date: int = 4):
+         files_per_date: int = 1):
     """Start landing new files; returns the streaming query.
 
-    Rows are spread over ``files_per_date`` writers per sale date, so one
-    busy date never lands through a single task.
+    Each micro-batch writes ``files_per_date`` files per sale date it holds;
+    raise it when single dates of one batch outgrow one writer task.
     """
     sales = typed_sales(feed_stream(spark, landing_path, max_files_per_trigger))
     spread = F.pmod(F.xxhash64("feed_file", "line_no"), F.lit(files_per_date))

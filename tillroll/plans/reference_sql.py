@@ -315,3 +315,12 @@ FEED_ARRIVAL_MONITOR_SQL = SALES_DECODE_QUARANTINE_SQL.replace(
        count(*) FILTER (WHERE reason IS NOT NULL) AS quarantined,
        CAST(sum(amount) AS DECIMAL(38,2)) AS total_amount
 FROM judged GROUP BY ALL""")
+
+_NOT_RESENT = f"feed_file NOT IN (SELECT repeat_file FROM ({FEED_RESENT_FILES_SQL}))"
+
+PRODUCT_DAILY_BALANCE_DEDUP_SQL = _with(_DECODED) + f"""
+SELECT product_id, sale_date, {_metrics()} FROM decoded WHERE {_NOT_RESENT} GROUP BY product_id, sale_date"""
+
+CUSTOMER_DAILY_SUMMARY_DEDUP_SQL = _with(_DECODED, _REGISTER, _ENRICHED) + f"""
+SELECT customer_id, name, sale_date, {_metrics()} FROM enriched WHERE {_NOT_RESENT}
+GROUP BY customer_id, name, sale_date"""
