@@ -80,7 +80,7 @@ def test_forecast_beats_same_weekday_baseline(spark):
     actual = {(r.product_id, r.sale_date): float(r.total_amount or 0)
               for r in jobs.product_daily_balance(spark, tables).collect()}
     lines = spark.read.parquet(f"{tables}/sale_feed.parquet").where(
-        F.col("received_at") < F.lit("2024-12-04 00:00:00").cast("timestamp"))
+        F.col("received_at") < F.lit("2024-12-04T00:00:00Z").cast("timestamp"))
     from tillroll.sources.feed import decode_sales
     train = {(r.product_id, r.sale_date): float(r.t or 0) for r in decode_sales(lines)
              .where("sale_date between date'2024-11-27' and date'2024-12-03'")

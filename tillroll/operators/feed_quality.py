@@ -8,17 +8,19 @@ from pyspark.sql import functions as F
 from tillroll.functions.dates import utc_date
 from tillroll.functions.money import WIDE_TOTAL_TYPE
 from tillroll.functions.text import is_blank, strip_cr
+from tillroll.operators.enrich import bounded_broadcast
+from tillroll.session import checkpoint_root
 from tillroll.sources.feed import FEED_NAME_RE, business_day, delivery_seq
 
 
-def file_profile(classified: DataFrame, lines: DataFrame) -> DataFrame:
+def file_profile(classified: DataFrame) -> DataFrame:
     """One row per delivered file: line and defect counts, money, date span and delay.
 
-    ``classified`` is the output of ``classify_lines`` keyed by feed_file and
-    line_no; ``lines`` provides received_at.
+    ``classified`` is the output of ``classify_lines`` keeping feed_file and
+    received_at; one aggregation per file computes everything.
     """
-    arrivals = lines.groupBy("feed_file").agg(F.min("received_at").alias("received_at"))
-    per_file = classified.groupBy("feed_file").agg(
+    out = classified.groupBy("feed_file").agg(
+        F.min("received_at").alias("received_at"),
         F.count(F.lit(1)).alias("lines"),
         F.count(F.when(F.col("reason") == "blank", 1)).alias("blank_lines"),
         F.count(F.when(F.col("status") == "quarantined", 1)).alias("quarantined_lines"),
@@ -26,7 +28,6 @@ def file_profile(classified: DataFrame, lines: DataFrame) -> DataFrame:
         F.min("sale_date").alias("min_sale_date"),
         F.max("sale_date").alias("max_sale_date"),
     )
-    out = per_file.join(arrivals, "feed_file")
     bday = business_day(F.col("feed_file"))
     return out.select(
         "feed_file",
@@ -83,21 +84,20 @@ def resent_files(lines: DataFrame) -> DataFrame:
         F.sum(h1.cast("decimal(38,0)")).alias("h1"),
         F.sum(h2.cast("decimal(38,0)")).alias("h2"),
         F.min("received_at").alias("received_at"),
-    )
+    ).checkpoint()
     group = ["store_code", "bday", "line_count", "h1", "h2"]
     groups = (files.groupBy(*group)
               .agg(F.count(F.lit(1)).alias("copies"), F.min_by("feed_file", "seq").alias("rep_file"))
               .where(F.col("copies") >= 2))
     candidates = files.join(groups, group)
-    cand_lines = keyed.join(candidates.select("feed_file", "rep_file"), "feed_file").select(
-        "feed_file", "rep_file", "line_no", "value")
-    rep_lines = keyed.join(groups.select(F.col("rep_file").alias("feed_file")), "feed_file", "left_semi").select(
-        F.col("feed_file").alias("rep_file"), "line_no", "value")
+    cand_lines = (keyed.join(candidates.select("feed_file", "rep_file"), "feed_file")
+                  .select("feed_file", "rep_file", "line_no", "value").checkpoint())
+    rep_lines = cand_lines.where(F.col("feed_file") == F.col("rep_file")).select("rep_file", "line_no", "value")
     matched = (cand_lines.join(rep_lines, ["rep_file", "line_no", "value"])
                .groupBy("feed_file").agg(F.count(F.lit(1)).alias("matches")))
     confirmed = (candidates.join(matched, "feed_file")
                  .where(F.col("matches") == F.col("line_count"))
-                 .select("feed_file", "rep_file", "seq", "line_count", "received_at"))
+                 .select("feed_file", "rep_file", "seq", "line_count", "received_at").checkpoint())
     a, b = confirmed.alias("a"), confirmed.alias("b")
     pairs = a.join(b, (F.col("a.rep_file") == F.col("b.rep_file")) & (F.col("a.seq") < F.col("b.seq")))
     return pairs.select(
@@ -117,7 +117,15 @@ def late_sales(decoded_with_file: DataFrame) -> DataFrame:
                     F.datediff("business_day", "sale_date").cast("int").alias("days_late")))
 
 
+MAX_BROADCAST_FILES = 2_000_000
+
+
 def without_resent(lines: DataFrame, resent: DataFrame) -> DataFrame:
-    """Lines of every file except those delivered again whole as a repeat."""
+    """Lines of every file except those delivered again whole as a repeat.
+
+    The repeat list holds one row per file; it is broadcast once it is proven
+    to hold at most ``MAX_BROADCAST_FILES`` names, so the lines are filtered
+    where they are read instead of being shuffled.
+    """
     repeats = resent.select(F.col("repeat_file").alias("feed_file")).distinct()
-    return lines.join(repeats, "feed_file", "left_anti")
+    return lines.join(bounded_broadcast(repeats, MAX_BROADCAST_FILES), "feed_file", "left_anti")

@@ -161,18 +161,24 @@ def customer_daily_summary_asof(spark, tables_dir) -> DataFrame:
 
 
 def report_reconciliation(spark, tables_dir) -> DataFrame:
-    """Per sale date, the feed total against the totals of both daily reports."""
+    """Per sale date, the feed total against the totals of both daily reports.
+
+    All three totals derive from one (customer, product, date) pre-aggregation,
+    so the feed is decoded once.
+    """
+    from tillroll.functions.money import merge_partials
+    from tillroll.plans.daily_job import build_reports
     t = _t(spark, tables_dir)
-    sales = t.sales()
-    return reports.reconcile(sales, reports.customer_daily_summary(sales, t.register()),
-                             reports.product_daily_balance(sales))
+    customer, product, shared = build_reports(t.sales(), t.register())
+    feed = (shared.groupBy("sale_date").agg(*merge_partials())
+            .select("sale_date", F.col("sum_amount").alias("amount")))
+    return reports.reconcile(feed, customer, product)
 
 
 # ------------------------------------------------------------------ feed checks
 
 def feed_file_profile(spark, tables_dir) -> DataFrame:
-    t = _t(spark, tables_dir)
-    return feed_quality.file_profile(t.classified(), t.feed_lines)
+    return feed_quality.file_profile(_t(spark, tables_dir).classified(keep=("feed_file", "received_at")))
 
 
 def feed_error_summary(spark, tables_dir) -> DataFrame:
@@ -330,7 +336,7 @@ def sales_typed_landing(spark, tables_dir) -> DataFrame:
 
 # ------------------------------------------------------------------ analytics
 
-FORECAST_CUTOFF = "2024-12-04 00:00:00"
+FORECAST_CUTOFF = "2024-12-04T00:00:00Z"
 
 
 def product_daily_forecast(spark, tables_dir) -> DataFrame:

@@ -9,6 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.utils import AnalysisException
 
 from tillroll.functions.dates import utc_date, utc_hour
 from tillroll.functions.money import WIDE_TOTAL_TYPE, final_metrics, merge_partials, partial_metrics
@@ -20,7 +21,7 @@ CLASSIFIED_SCHEMA = ("feed_file STRING, line_no INT, status STRING, reason STRIN
                      "customer_id INT, product_id INT, amount DECIMAL(10,2), sale_date DATE")
 LATENESS_SCHEMA = ("sale_date DATE, sum_amount DECIMAL(38,2), n_amounts BIGINT, n_sale_ids BIGINT, "
                    "late_lines BIGINT")
-PROGRESS_SCHEMA = "max_received_at TIMESTAMP"
+PROGRESS_SCHEMA = "max_received_us BIGINT"
 ARRIVAL_SCHEMA = "arrival_hour TIMESTAMP, files BIGINT, lines BIGINT, quarantined BIGINT, total_amount DECIMAL(38,2)"
 
 
@@ -72,14 +73,14 @@ def lateness_stream(spark: SparkSession, landing_path: str, state_path: str, pro
     def apply(batch: DataFrame, batch_id: int) -> None:
         try:
             earlier = (spark.read.schema(progress_schema).parquet(progress_path)
-                       .where(F.col("batch_id") < batch_id).agg(F.max("max_received_at")).collect()[0][0])
-        except Exception:
-            earlier = None
+                       .where(F.col("batch_id") < batch_id).agg(F.max("max_received_us")).collect()[0][0])
+        except AnalysisException:
+            earlier = None  # no batch has finished yet
         files = batch.groupBy("feed_file").agg(F.min("received_at").alias("received_at"))
         w = Window.orderBy("received_at", "feed_file").rowsBetween(Window.unboundedPreceding, -1)
         before = F.max("received_at").over(w)
         if earlier is not None:
-            before = F.greatest(before, F.lit(earlier).cast("timestamp"))
+            before = F.greatest(before, F.timestamp_micros(F.lit(earlier)))
         files = files.select("feed_file", utc_date(before - F.expr(f"INTERVAL {lateness_days} DAYS")).alias("wm_date"))
         lines = decode_sales(batch, keep=("feed_file",)).join(F.broadcast(files), "feed_file")
         lines = lines.where(F.col("sale_date").isNotNull())
@@ -92,7 +93,7 @@ def lateness_stream(spark: SparkSession, landing_path: str, state_path: str, pro
             F.count(accepted_id).alias("n_sale_ids"),
             F.count(F.when(late, 1)).alias("late_lines"))
         write_batch_part(part, state_path, batch_id)
-        newest = batch.agg(F.max("received_at").alias("m")).collect()[0][0]
+        newest = batch.agg(F.max(F.unix_micros("received_at")).alias("m")).collect()[0][0]
         top = max([x for x in (earlier, newest) if x is not None], default=None)
         write_batch_part(spark.createDataFrame([(top,)], PROGRESS_SCHEMA), progress_path, batch_id)
 
