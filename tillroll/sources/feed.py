@@ -31,16 +31,19 @@ def read_feed_table(spark: SparkSession, path: str) -> DataFrame:
     return spread_small_input(spark.read.parquet(path))
 
 
-def spread_small_input(df: DataFrame) -> DataFrame:
-    """Round-robin a scan that yields fewer splits than the cluster has cores.
+def spread_small_input(df: DataFrame, keys=("feed_file", "line_no")) -> DataFrame:
+    """Spread a scan that yields fewer splits than the cluster has cores.
 
     A table stored as one large row group is read by a single task, which
     would then decode every line alone.  Large inputs split into many tasks
     on their own and are returned unchanged, so no shuffle is added at scale.
+    Hash partitioning on the line key is deterministic without the local
+    sort a round-robin repartition needs.
     """
     cores = df.sparkSession.sparkContext.defaultParallelism
     if df.rdd.getNumPartitions() < cores:
-        return df.repartition(cores)
+        cols = [c for c in keys if c in df.columns] or df.columns
+        return df.repartition(cores, *cols)
     return df
 
 
