@@ -1,4 +1,4 @@
-"""Order-insensitive comparison of Spark results with DuckDB reference results."""
+"""Order-insensitive comparison of Spark results with independently written DuckDB SQL."""
 
 from __future__ import annotations
 

@@ -115,7 +115,7 @@ def test_average_rounds_half_up_twice(spark):
 
 
 def test_published_examples(spark):
-    # sample report rows in the style of the original documentation (names invented)
+    # two small report examples (names invented for the test)
     reg = spark.createDataFrame([(1, "João Silva")], "customer_id int, name string")
     d1, d2 = dt.date(2026, 7, 1), dt.date(2026, 7, 2)
     sales = spark.createDataFrame([(1, 1, 10001, Decimal("150.00"), d1), (2, 1, 10002, Decimal("50.00"), d1),

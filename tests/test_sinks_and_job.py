@@ -137,3 +137,14 @@ def test_daily_job_missing_input_raises_and_keeps_output(spark, tmp_path):
     with pytest.raises(ValueError):
         daily_job.run(spark, reg, sales, cust, prod, fmt="CSV")
     assert folders(cust) == ["sale_date=2026-07-01", "sale_date=2026-07-02"]
+
+
+def test_command_line_daily(spark, tmp_path):
+    from tillroll.__main__ import main
+    reg, sales = write_inputs(tmp_path)
+    cust, prod = str(tmp_path / "c"), str(tmp_path / "p")
+    main(["daily", "--register", reg, "--sales", sales, "--customer-out", cust, "--product-out", prod,
+          "--format", "parquet", "--narrow-labels"])
+    rows = {tuple(r) for r in daily_job.read_reports(spark, cust, prod, "parquet")
+            .where("report = 'customer_summary'").select("customer_id", "name").collect()}
+    assert rows == {(1, "João Silva"), (999, None)}

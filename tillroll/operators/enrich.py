@@ -6,7 +6,7 @@ lost.  Two labelling rules exist:
 * ``label_unmatched=True`` (the documented rule): a sale whose customer has
   no register row, a NULL id, or a NULL registered name is labelled
   ``UNIDENTIFIED``;
-* ``label_unmatched=False`` (the rule of the original job): only registered
+* ``label_unmatched=False`` (the narrow rule): only registered
   NULL names get the label, unmatched sales keep a NULL name.
 
 A customer id registered k times yields k rows per sale, one per register row.

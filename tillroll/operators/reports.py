@@ -46,7 +46,7 @@ def customer_summary_from_partials(daily: DataFrame, register: DataFrame,
     Each (customer_id, name) of the register carries its number of register
     rows, which multiplies that customer's metrics exactly as a row-level
     join would.  Unregistered ids keep their own id and get the label (or
-    NULL under the original job's rule).
+    NULL under the narrow rule).
     """
     names = bounded_broadcast(name_multiplicity(register).withColumnRenamed("customer_id", "_rid"),
                               broadcast_rows)

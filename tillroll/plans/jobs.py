@@ -35,8 +35,16 @@ def sales_layout_decode(spark, tables_dir) -> DataFrame:
 
 
 def sales_decode_quarantine(spark, tables_dir) -> DataFrame:
-    """Every line with status, defect reason, raw value and decoded fields."""
-    return _t(spark, tables_dir).classified()
+    """Every line with status, defect reason, raw value and decoded fields.
+
+    Well-formed rows are written to a clean sales table and malformed lines
+    (with reason, file and line number) to a quarantine table; the result is
+    both tables read back.
+    """
+    from tillroll.sinks.quarantine import read_split, write_split
+    clean, quarantine = _scratch(spark, "clean-sales"), _scratch(spark, "quarantine")
+    write_split(_t(spark, tables_dir).classified(), clean, quarantine)
+    return read_split(spark, clean, quarantine)
 
 
 def sales_decode_strict(spark, tables_dir) -> DataFrame:
@@ -47,26 +55,42 @@ def sales_decode_strict(spark, tables_dir) -> DataFrame:
 # ------------------------------------------------------------------ register
 
 def register_csv_scan(spark, tables_dir) -> DataFrame:
+    """Register rows of all files, fields bound by position under the three-column schema."""
     return _t(spark, tables_dir).register().select("customer_id", "name", "birth_date")
 
 
 def register_rejects(spark, tables_dir) -> DataFrame:
+    """Register lines that do not fit the three-field schema, with the first reason."""
     return register_ops.rejects(_t(spark, tables_dir).register())
 
 
 def register_duplicate_ids(spark, tables_dir) -> DataFrame:
+    """Customer ids on two or more register rows, which multiply their sales in the summary."""
     return register_ops.duplicate_ids(_t(spark, tables_dir).register())
 
 
 def register_current(spark, tables_dir) -> DataFrame:
-    return register_ops.current(_t(spark, tables_dir).register())
+    """One current register row per customer id: the snapshot, with correction files upserted.
+
+    The earliest register date is the snapshot; every later file is a
+    correction merged into it in file-date order.
+    """
+    from tillroll.sources.register import register_file_date
+    parsed = _t(spark, tables_dir).register().withColumn("_d", register_file_date(F.col("file_name")))
+    first = parsed.agg(F.min("_d")).collect()[0][0]
+    is_snapshot = F.col("_d").eqNullSafe(F.lit(first).cast("date"))
+    snapshot = parsed.where(is_snapshot).drop("_d")
+    corrections = parsed.where(~is_snapshot).drop("_d")
+    return register_ops.upsert(register_ops.current(snapshot), corrections)
 
 
 def register_name_history(spark, tables_dir) -> DataFrame:
+    """Validity intervals of each customer's registered (name, birth date) versions."""
     return register_ops.name_history(_t(spark, tables_dir).register())
 
 
 def register_identity_clusters(spark, tables_dir) -> DataFrame:
+    """Customer ids linked transitively by a shared normalized name and birth date."""
     from tillroll.session import checkpoint_root
     checkpoint_root(spark)
     return register_ops.identity_clusters(_t(spark, tables_dir).register())
@@ -75,11 +99,13 @@ def register_identity_clusters(spark, tables_dir) -> DataFrame:
 # ------------------------------------------------------------------ enrichment and daily reports
 
 def sales_enriched(spark, tables_dir) -> DataFrame:
+    """Every decoded sale with its registered name(s); unmatched sales labelled."""
     t = _t(spark, tables_dir)
     return enrich.enrich_sales(t.sales(), t.register(), label_unmatched=True)
 
 
 def sales_enriched_code_labels(spark, tables_dir) -> DataFrame:
+    """Enrichment under the narrow labelling rule: only registered NULL names are labelled; unmatched sales keep NULL."""
     t = _t(spark, tables_dir)
     return enrich.enrich_sales(t.sales(), t.register(), label_unmatched=False)
 
@@ -91,44 +117,54 @@ def customer_daily_summary(spark, tables_dir) -> DataFrame:
 
 
 def customer_daily_summary_code_labels(spark, tables_dir) -> DataFrame:
+    """Customer daily summary under the narrow labelling rule (unmatched customers keep a NULL name)."""
     t = _t(spark, tables_dir)
     return reports.customer_daily_summary(t.sales(), t.register(), label_unmatched=False)
 
 
 def product_daily_balance(spark, tables_dir) -> DataFrame:
+    """Total, count and average ticket per product and sale date; no join."""
     return reports.product_daily_balance(_t(spark, tables_dir).sales())
 
 
 def daily_totals(spark, tables_dir) -> DataFrame:
+    """Total, count, average ticket and distinct customers per sale date."""
     return reports.daily_totals(_t(spark, tables_dir).sales())
 
 
 def customer_month_summary(spark, tables_dir) -> DataFrame:
+    """Customer summary per calendar month, metrics from sale rows."""
     t = _t(spark, tables_dir)
     return reports.customer_month_summary(t.sales(), t.register())
 
 
 def product_month_balance(spark, tables_dir) -> DataFrame:
+    """Product balance per calendar month, metrics from sale rows."""
     return reports.product_month_balance(_t(spark, tables_dir).sales())
 
 
 def customer_lifetime_totals(spark, tables_dir) -> DataFrame:
+    """All-time metrics and activity span per customer id, names ignored."""
     return reports.customer_lifetime_totals(_t(spark, tables_dir).sales())
 
 
 def product_lifetime_totals(spark, tables_dir) -> DataFrame:
+    """All-time metrics, selling span and distinct customers per product."""
     return reports.product_lifetime_totals(_t(spark, tables_dir).sales())
 
 
 def product_cumulative_balance(spark, tables_dir) -> DataFrame:
+    """Each product day with running total and count since the first sale."""
     return reports.product_cumulative_balance(product_daily_balance(spark, tables_dir))
 
 
 def top_customers_per_day(spark, tables_dir) -> DataFrame:
+    """The ten customers with the highest total on each sale date."""
     return reports.top_customers_per_day(_t(spark, tables_dir).sales(), 10)
 
 
 def top_products_per_month(spark, tables_dir) -> DataFrame:
+    """The five products with the highest total in each calendar month."""
     return reports.top_products_per_month(_t(spark, tables_dir).sales(), 5)
 
 
@@ -143,6 +179,7 @@ def product_daily_balance_dedup(spark, tables_dir) -> DataFrame:
 
 
 def customer_daily_summary_dedup(spark, tables_dir) -> DataFrame:
+    """Customer summary with whole resent files left out."""
     t = _t(spark, tables_dir)
     return reports.customer_daily_summary(_sales_without_resent(t), t.register())
 
@@ -178,22 +215,27 @@ def report_reconciliation(spark, tables_dir) -> DataFrame:
 # ------------------------------------------------------------------ feed checks
 
 def feed_file_profile(spark, tables_dir) -> DataFrame:
+    """Per delivered file: lines, defects, money, date span and delivery delay."""
     return feed_quality.file_profile(_t(spark, tables_dir).classified(keep=("feed_file", "received_at")))
 
 
 def feed_error_summary(spark, tables_dir) -> DataFrame:
+    """Malformed lines counted by defect reason, with file count and time span."""
     return feed_quality.error_summary(_t(spark, tables_dir).classified(keep=("feed_file", "received_at")))
 
 
 def feed_duplicate_lines(spark, tables_dir) -> DataFrame:
+    """Line texts delivered on two or more lines of the feed."""
     return feed_quality.duplicate_lines(_t(spark, tables_dir).feed_lines)
 
 
 def feed_resent_files(spark, tables_dir) -> DataFrame:
+    """Files delivered again whole under a later sequence number."""
     return feed_quality.resent_files(_t(spark, tables_dir).feed_lines)
 
 
 def late_sales(spark, tables_dir) -> DataFrame:
+    """Sales dated before the business day of the file that delivered them."""
     return feed_quality.late_sales(_t(spark, tables_dir).sales(keep=("feed_file", "line_no")))
 
 
@@ -212,6 +254,7 @@ def unregistered_customer_sales(spark, tables_dir) -> DataFrame:
 
 
 def registered_without_sales(spark, tables_dir) -> DataFrame:
+    """Registered customer ids that never appear in a decoded sale."""
     t = _t(spark, tables_dir)
     reg = (t.register().where(F.col("customer_id").isNotNull())
            .groupBy("customer_id").agg(F.count(F.lit(1)).alias("register_rows")))
@@ -222,18 +265,22 @@ def registered_without_sales(spark, tables_dir) -> DataFrame:
 # ------------------------------------------------------------------ sketches
 
 def product_amount_quantiles(spark, tables_dir) -> DataFrame:
+    """Exact median and 90th percentile of sale amounts per product."""
     return sketches.exact_quantiles(_t(spark, tables_dir).sales(), QUANTILES)
 
 
 def product_amount_quantiles_approx(spark, tables_dir) -> DataFrame:
+    """Approximate median and 90th percentile per product (rank error under 1%)."""
     return sketches.approx_quantiles(_t(spark, tables_dir).sales(), QUANTILES)
 
 
 def daily_distinct_customers_approx(spark, tables_dir) -> DataFrame:
+    """HyperLogLog estimate of distinct customers per sale date."""
     return sketches.approx_distinct_per_date(_t(spark, tables_dir).sales())
 
 
 def customer_heavy_hitters_approx(spark, tables_dir) -> DataFrame:
+    """Customer ids holding at least 1% of all sales lines, with their counts."""
     return sketches.heavy_hitters(_t(spark, tables_dir).sales(), 0.01)
 
 

@@ -40,7 +40,7 @@ class InputTables:
         return layout_from_table(self.read("feed_layout"))
 
     def sales(self, keep=(), lines: DataFrame | None = None) -> DataFrame:
-        """Decoded sale rows under the shipped sales layout."""
+        """Decoded sale rows under the standard sales layout."""
         return decode_sales(self.feed_lines if lines is None else lines, SALES_LAYOUT, keep)
 
     def classified(self, keep=("feed_file", "line_no")) -> DataFrame:

@@ -3,7 +3,7 @@
 ``write_table`` always states its overwrite mode on the write itself, so a
 session-wide ``partitionOverwriteMode`` can never change what gets deleted:
 
-* ``overwrite="all"`` replaces the whole folder (what the original job did);
+* ``overwrite="all"`` replaces the whole folder (the default);
 * ``overwrite="partitions"`` replaces only the partition folders present in
   the new data and leaves every other date untouched.
 
@@ -101,5 +101,7 @@ def compact(spark: SparkSession, path: str, schema, fmt: str = "parquet",
     reads the files it replaces), then each partition folder present is
     replaced by one file through a dynamic partition overwrite.
     """
+    from tillroll.session import checkpoint_root
+    checkpoint_root(spark)
     df = read_table(spark, path, schema, fmt).checkpoint(eager=True)
     write_table(df, path, fmt, partition_by, overwrite="partitions")
