@@ -42,6 +42,8 @@ CASES = [
     ("feed_resent_files", R.FEED_RESENT_FILES_SQL),
     ("product_daily_balance_dedup", R.PRODUCT_DAILY_BALANCE_DEDUP_SQL),
     ("customer_daily_summary_dedup", R.CUSTOMER_DAILY_SUMMARY_DEDUP_SQL),
+    ("store_daily_totals", R.STORE_DAILY_TOTALS_SQL),
+    ("product_weekday_profile", R.PRODUCT_WEEKDAY_PROFILE_SQL),
 ]
 
 

@@ -173,3 +173,33 @@ def reconcile(sales: DataFrame, customer_summary: DataFrame, product_balance: Da
         F.col("customer_total").eqNullSafe(F.col("feed_total")).alias("customer_matches"),
         F.col("product_total").eqNullSafe(F.col("feed_total")).alias("product_matches"),
     )
+
+
+def store_daily_totals(sales_with_file: DataFrame) -> DataFrame:
+    """Metrics per store (from the feed file name) and sale date, with files and lines counted.
+
+    Stores are read from the file names, so every line, dated or not, counts
+    under the store that delivered it.
+    """
+    from tillroll.sources.feed import FEED_NAME_RE
+    store = F.regexp_extract(F.col("feed_file"), FEED_NAME_RE, 1)
+    return (sales_with_file.withColumn("store_code", F.when(store != "", store))
+            .groupBy("store_code", "sale_date")
+            .agg(*partial_metrics(), F.count(F.lit(1)).alias("lines"), F.countDistinct("feed_file").alias("files"))
+            .select("store_code", "sale_date", *final_metrics(), "lines", "files"))
+
+
+def product_weekday_profile(sales: DataFrame) -> DataFrame:
+    """Per product and weekday (1 = Sunday): dates sold, lines, total and mean daily total.
+
+    A planning view: what a typical Monday looks like for each product.
+    The mean daily total is over dates with sales of that product.
+    """
+    daily = (sales.where(F.col("product_id").isNotNull() & F.col("sale_date").isNotNull())
+             .groupBy("product_id", "sale_date")
+             .agg(F.sum("amount").alias("day_total"), F.count(F.lit(1)).alias("lines")))
+    return (daily.groupBy("product_id", F.dayofweek("sale_date").alias("weekday"))
+            .agg(F.count(F.lit(1)).alias("dates"), F.sum("lines").alias("lines"),
+                 F.sum("day_total").cast(WIDE_TOTAL_TYPE).alias("total_amount"),
+                 F.round(F.sum("day_total") / F.count("day_total"), 2).cast("decimal(21,2)")
+                 .alias("mean_daily_total")))

@@ -412,3 +412,13 @@ def sales_amount_anomalies(spark, tables_dir) -> DataFrame:
     """Sales whose amount is far outside their product's usual range for that weekday."""
     from tillroll.operators.anomalies import amount_anomalies
     return amount_anomalies(_t(spark, tables_dir).sales(keep=("feed_file", "line_no")))
+
+
+def store_daily_totals(spark, tables_dir) -> DataFrame:
+    """Totals, counts, lines and files per store code and sale date."""
+    return reports.store_daily_totals(_t(spark, tables_dir).sales(keep=("feed_file",)))
+
+
+def product_weekday_profile(spark, tables_dir) -> DataFrame:
+    """Typical daily revenue of each product on each weekday."""
+    return reports.product_weekday_profile(_t(spark, tables_dir).sales())

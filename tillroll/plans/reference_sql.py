@@ -324,3 +324,16 @@ SELECT product_id, sale_date, {_metrics()} FROM decoded WHERE {_NOT_RESENT} GROU
 CUSTOMER_DAILY_SUMMARY_DEDUP_SQL = _with(_DECODED, _REGISTER, _ENRICHED) + f"""
 SELECT customer_id, name, sale_date, {_metrics()} FROM enriched WHERE {_NOT_RESENT}
 GROUP BY customer_id, name, sale_date"""
+
+STORE_DAILY_TOTALS_SQL = _with(_DECODED) + f"""
+SELECT nullif(regexp_extract(feed_file, '^pos([0-9]+)_([0-9]{{8}})_([0-9]+)\\.txt$', 1), '') AS store_code,
+       sale_date, {_metrics()}, count(*) AS lines, count(DISTINCT feed_file) AS files
+FROM decoded GROUP BY ALL"""
+
+PRODUCT_WEEKDAY_PROFILE_SQL = _with(_DECODED) + """
+, daily AS (SELECT product_id, sale_date, sum(amount) AS day_total, count(*) AS lines FROM decoded
+            WHERE product_id IS NOT NULL AND sale_date IS NOT NULL GROUP BY ALL)
+SELECT product_id, CAST(dayofweek(sale_date) + 1 AS INTEGER) AS weekday, count(*) AS dates, sum(lines) AS lines,
+       CAST(sum(day_total) AS DECIMAL(38,2)) AS total_amount,
+       CAST(round(sum(day_total) / count(day_total), 2) AS DECIMAL(21,2)) AS mean_daily_total
+FROM daily GROUP BY ALL"""
