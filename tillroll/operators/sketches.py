@@ -16,18 +16,23 @@ def _ceil_rank(n, q: Fraction):
 def exact_quantiles(sales: DataFrame, quantiles: dict, bucket_cents: int = 10_000) -> DataFrame:
     """Exact q-quantiles of amount per product: the amount at 1-based rank ceil(q n).
 
-    A two-level radix select keeps every window bounded: first counts per
-    (product, amount bucket) locate the bucket holding each target rank,
-    then counts per distinct amount inside only those buckets find the
-    amount.  No window ever holds more rows than there are buckets, or
-    distinct amounts in one bucket, whatever a product's volume.
+    The sales are aggregated once into a histogram of (product, amount)
+    counts, with map-side partial counting.  A two-level radix select over
+    that histogram keeps every window bounded: counts per (product, amount
+    bucket) locate the bucket holding each target rank, then the distinct
+    amounts of only those buckets are ranked.  No window holds more rows
+    than a product has buckets, or one bucket has distinct amounts,
+    whatever the product's volume.  The histogram is written as a reliable
+    checkpoint, so both levels read it instead of re-reading the sales.
     """
+    from tillroll.session import checkpoint_root
+    checkpoint_root(sales.sparkSession)
     qs = {name: Fraction(str(q)) for name, q in quantiles.items()}
     cents = (F.col("amount") * F.lit(100)).cast("bigint")
-    amounts = (sales.where(F.col("product_id").isNotNull() & F.col("amount").isNotNull())
-               .select("product_id", cents.alias("cents")))
-    level1 = (amounts.groupBy("product_id", F.floor(F.col("cents") / bucket_cents).alias("bucket"))
-              .agg(F.count(F.lit(1)).alias("c")))
+    hist = (sales.where(F.col("product_id").isNotNull() & F.col("amount").isNotNull())
+            .groupBy("product_id", cents.alias("cents")).agg(F.count(F.lit(1)).alias("c2"))
+            .withColumn("bucket", F.floor(F.col("cents") / bucket_cents))).checkpoint()
+    level1 = hist.groupBy("product_id", "bucket").agg(F.sum("c2").alias("c"))
     w1 = Window.partitionBy("product_id").orderBy("bucket").rowsBetween(Window.unboundedPreceding, 0)
     level1 = (level1.withColumn("cum", F.sum("c").over(w1))
               .withColumn("n_amounts", F.sum("c").over(Window.partitionBy("product_id"))))
@@ -38,9 +43,7 @@ def exact_quantiles(sales: DataFrame, quantiles: dict, bucket_cents: int = 10_00
             .select("product_id", "bucket", "n_amounts", F.col("t.q").alias("q"),
                     (F.col("t.pos") - (F.col("cum") - F.col("c"))).alias("rank_in_bucket")))
     buckets = hits.select("product_id", "bucket").distinct()
-    level2 = (amounts.withColumn("bucket", F.floor(F.col("cents") / bucket_cents))
-              .join(buckets, ["product_id", "bucket"], "left_semi")
-              .groupBy("product_id", "bucket", "cents").agg(F.count(F.lit(1)).alias("c2")))
+    level2 = hist.join(buckets, ["product_id", "bucket"], "left_semi")
     w2 = Window.partitionBy("product_id", "bucket").orderBy("cents").rowsBetween(Window.unboundedPreceding, 0)
     level2 = level2.withColumn("cum2", F.sum("c2").over(w2))
     found = (hits.join(level2, ["product_id", "bucket"])
