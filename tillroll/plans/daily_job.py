@@ -30,13 +30,17 @@ STACKED_COLUMNS = ["report", "customer_id", "name", "product_id", "sale_date",
                    "total_amount", "sale_count", "avg_ticket"]
 
 
-def build_reports(sales: DataFrame, register: DataFrame, label_unmatched: bool = True):
+def build_reports(sales: DataFrame, register: DataFrame, label_unmatched: bool = True,
+                  materialize: bool = False):
     """Both daily reports from decoded sales, sharing one pre-aggregation.
 
-    Returns (customer_summary, product_balance, shared_partials); the caller
-    may persist the shared partials when both reports are written.
+    Returns (customer_summary, product_balance, shared_partials).  With
+    ``materialize`` the shared partials are written as a reliable checkpoint
+    first; otherwise the caller may persist them when both reports are written.
     """
     shared = sales.groupBy("customer_id", "product_id", "sale_date").agg(*partial_metrics())
+    if materialize:
+        shared = shared.checkpoint()
     per_customer = shared.groupBy("customer_id", "sale_date").agg(*merge_partials())
     customer = customer_summary_from_partials(per_customer, register, label_unmatched)
     product = (shared.groupBy("product_id", "sale_date").agg(*merge_partials())

@@ -201,12 +201,14 @@ def report_reconciliation(spark, tables_dir) -> DataFrame:
     """Per sale date, the feed total against the totals of both daily reports.
 
     All three totals derive from one (customer, product, date) pre-aggregation,
-    so the feed is decoded once.
+    written once as a reliable checkpoint, so the feed is decoded once.
     """
     from tillroll.functions.money import merge_partials
     from tillroll.plans.daily_job import build_reports
+    from tillroll.session import checkpoint_root
+    checkpoint_root(spark)
     t = _t(spark, tables_dir)
-    customer, product, shared = build_reports(t.sales(), t.register())
+    customer, product, shared = build_reports(t.sales(), t.register(), materialize=True)
     feed = (shared.groupBy("sale_date").agg(*merge_partials())
             .select("sale_date", F.col("sum_amount").alias("amount")))
     return reports.reconcile(feed, customer, product)
