@@ -337,3 +337,40 @@ SELECT product_id, CAST(dayofweek(sale_date) + 1 AS INTEGER) AS weekday, count(*
        CAST(sum(day_total) AS DECIMAL(38,2)) AS total_amount,
        CAST(round(sum(day_total) / count(day_total), 2) AS DECIMAL(21,2)) AS mean_daily_total
 FROM daily GROUP BY ALL"""
+
+_PRODUCT_ROWS = f"""
+SELECT 'product_balance' AS report, CAST(NULL AS INTEGER) AS customer_id, CAST(NULL AS VARCHAR) AS name,
+       product_id, sale_date, {_metrics()}
+FROM decoded GROUP BY product_id, sale_date"""
+
+SALES_ETL_REPORTS_SQL = _with(_DECODED, _REGISTER, _ENRICHED) + f"""
+SELECT 'customer_summary' AS report, customer_id, name, CAST(NULL AS INTEGER) AS product_id, sale_date,
+       {_metrics()}
+FROM enriched GROUP BY customer_id, name, sale_date
+UNION ALL""" + _PRODUCT_ROWS
+
+SALES_TYPED_LANDING_SQL = _with(_DECODED) + """
+SELECT feed_file, line_no, received_at, sale_id, customer_id, product_id, amount, sale_date FROM decoded"""
+
+FEED_TEXT_SCAN_SQL = _with(_DECODED) + """
+SELECT feed_file, line AS value FROM decoded"""
+
+_FIRST_DELIVERY_JANUARY = _with(_DECODED, _REGISTER) + f"""
+, first_delivery AS (SELECT * FROM decoded WHERE regexp_extract(feed_file, '_([0-9]+)\\.txt$', 1) = '1')
+, enriched AS (
+  SELECT d.*, coalesce(r.name, {UNIDENTIFIED_SQL}) AS name
+  FROM first_delivery d LEFT JOIN reg r ON d.customer_id = r.customer_id AND r.customer_id IS NOT NULL)
+SELECT customer_id, name, sale_date, {_metrics()} FROM enriched
+WHERE sale_date BETWEEN DATE '2024-01-01' AND DATE '2024-01-31'
+GROUP BY customer_id, name, sale_date"""
+
+SUMMARY_FULL_OVERWRITE_SQL = _FIRST_DELIVERY_JANUARY
+
+SUMMARY_PARTITION_OVERWRITE_SQL = f"""
+SELECT * FROM ({CUSTOMER_DAILY_SUMMARY_SQL})
+WHERE sale_date IS NULL OR sale_date NOT BETWEEN DATE '2024-01-01' AND DATE '2024-01-31'
+UNION ALL
+SELECT * FROM ({_FIRST_DELIVERY_JANUARY})"""
+
+SUMMARY_DATE_RANGE_READ_SQL = f"""
+SELECT * FROM ({CUSTOMER_DAILY_SUMMARY_SQL}) WHERE sale_date BETWEEN DATE '2024-01-01' AND DATE '2024-01-31'"""
