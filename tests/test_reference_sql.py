@@ -60,3 +60,20 @@ def test_matches_reference_sql(spark, name, sql, sf):
     assert [f.name for f in got_df.schema.fields] == cols
     got = spark_rows(got_df)
     assert got == expected, diff(got, expected)
+
+
+@pytest.mark.parametrize("name,sql", [c for c in CASES if c[0] in (
+    "sales_decode_quarantine", "customer_daily_summary", "feed_file_profile", "late_sales",
+    "customer_daily_summary_asof", "feed_resent_files")], ids=lambda c: c if isinstance(c, str) else "")
+def test_independent_of_session_settings(spark, name, sql):
+    """Same results with ANSI off and a session time zone other than UTC."""
+    tables = data_dir("sf0.001")
+    spark.conf.set("spark.sql.ansi.enabled", "false")
+    spark.conf.set("spark.sql.session.timeZone", "America/Sao_Paulo")
+    try:
+        got = spark_rows(getattr(jobs, name)(spark, tables))
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", "UTC")
+        spark.conf.unset("spark.sql.ansi.enabled")
+    _, expected = duckdb_rows(tables, sql)
+    assert got == expected, diff(got, expected)

@@ -58,15 +58,6 @@ def read_feed_files(spark: SparkSession, path: str) -> DataFrame:
                     strip_cr(F.col("value")).alias("value")))
 
 
-def feed_file_parts(feed_file: Column) -> list[Column]:
-    """store code, business day and delivery sequence parsed from a feed file name."""
-    return [
-        F.regexp_extract(feed_file, FEED_NAME_RE, 1).alias("store_code"),
-        F.to_date(F.regexp_extract(feed_file, FEED_NAME_RE, 2), "yyyyMMdd").alias("business_day"),
-        F.regexp_extract(feed_file, FEED_NAME_RE, 3).cast("int").alias("delivery_seq"),
-    ]
-
-
 def business_day(feed_file: Column) -> Column:
     return F.try_to_date(F.regexp_extract(feed_file, FEED_NAME_RE, 2), "yyyyMMdd")
 
