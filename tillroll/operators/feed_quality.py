@@ -70,7 +70,12 @@ def resent_files(lines: DataFrame) -> DataFrame:
     delivery only, so the exact check reads every candidate line once
     however many copies a file has; equal files are equal to each other,
     and pairs are formed among the confirmed files of a group.
+
+    The per-file fingerprints, the candidate lines and the confirmed files
+    are small and reused, so they are written as reliable checkpoints: the
+    feed is scanned twice in all, and later lineage stays short.
     """
+    checkpoint_root(lines.sparkSession)
     keyed = lines.select(
         "feed_file", "line_no", "value", "received_at",
         F.regexp_extract("feed_file", FEED_NAME_RE, 1).alias("store_code"),

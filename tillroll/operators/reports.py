@@ -13,8 +13,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillroll import UNIDENTIFIED
-from tillroll.functions.money import (WIDE_TOTAL_TYPE, final_metrics, merge_partials,
-                                      partial_metrics, scaled_partials)
+from tillroll.functions.money import WIDE_TOTAL_TYPE, final_metrics, partial_metrics, scaled_partials
 from tillroll.operators.enrich import bounded_broadcast, name_multiplicity
 
 CUSTOMER_SUMMARY_COLUMNS = ("customer_id", "name", "sale_date", "total_amount", "sale_count", "avg_ticket")

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
 
 from tillroll.functions.dates import utc_date, utc_hour
-from tillroll.functions.money import WIDE_TOTAL_TYPE, final_metrics, merge_partials, partial_metrics
+from tillroll.functions.money import WIDE_TOTAL_TYPE, final_metrics, merge_partials
 from tillroll.plans.landing import feed_stream
 from tillroll.sources.feed import classify_lines, decode_sales
 from tillroll.streaming.sinks import read_batch_parts, write_batch_part
