@@ -40,8 +40,12 @@ def spread_small_input(df: DataFrame, keys=("feed_file", "line_no")) -> DataFram
     Hash partitioning on the line key is deterministic without the local
     sort a round-robin repartition needs.
     """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
+    try:
+        cores = df.sparkSession.sparkContext.defaultParallelism
+        splits = df.rdd.getNumPartitions()
+    except Exception:  # a session without the RDD API: leave the scan as it is
+        return df
+    if splits < cores:
         cols = [c for c in keys if c in df.columns] or df.columns
         return df.repartition(cores, *cols)
     return df
