@@ -71,6 +71,10 @@ def test_sample_is_repeatable_and_sized(spark):
     assert a == b
     n = pop.count()
     assert abs(len(a) - 0.01 * n) <= 0.01 * 0.01 * n + 100
+    per_date = {r.sale_date: r.n for r in pop.groupBy("sale_date").agg(F.count(F.lit(1)).alias("n")).collect()}
+    kept = Counter(r.sale_date for r in jobs.sales_sample_by_date(spark, tables).collect())
+    for d, m in per_date.items():
+        assert abs(kept.get(d, 0) - 0.01 * m) <= 4 * math.sqrt(m * 0.01 * 0.99) + 2
 
 
 def test_forecast_beats_same_weekday_baseline(spark):
