@@ -202,3 +202,24 @@ def product_weekday_profile(sales: DataFrame) -> DataFrame:
                  F.sum("day_total").cast(WIDE_TOTAL_TYPE).alias("total_amount"),
                  F.round(F.sum("day_total") / F.count("day_total"), 2).cast("decimal(21,2)")
                  .alias("mean_daily_total")))
+
+
+def customer_first_purchase_cohorts(sales: DataFrame) -> DataFrame:
+    """Customers grouped by the month of their first dated sale, followed month by month.
+
+    Sales are first reduced to one row per (customer, month); the cohort is
+    the minimum month over a customer's rows (a window holding at most one
+    row per month), then cohorts are summed per month.
+    """
+    monthly = (sales.where(F.col("customer_id").isNotNull() & F.col("sale_date").isNotNull())
+               .groupBy("customer_id", month_of(F.col("sale_date")).alias("month"))
+               .agg(F.sum("amount").alias("spend"), F.count(F.lit(1)).alias("lines")))
+    cohort = F.min("month").over(Window.partitionBy("customer_id"))
+    tagged = monthly.withColumn("cohort_month", cohort)
+    return (tagged.groupBy("cohort_month", "month")
+            .agg(F.count(F.lit(1)).alias("customers"),
+                 F.sum("spend").cast(WIDE_TOTAL_TYPE).alias("total_amount"),
+                 F.sum("lines").cast("bigint").alias("lines"))
+            .select("cohort_month", "month",
+                    F.months_between("month", "cohort_month").cast("int").alias("months_since"),
+                    "customers", "total_amount", "lines"))

@@ -424,3 +424,8 @@ def store_daily_totals(spark, tables_dir) -> DataFrame:
 def product_weekday_profile(spark, tables_dir) -> DataFrame:
     """Typical daily revenue of each product on each weekday."""
     return reports.product_weekday_profile(_t(spark, tables_dir).sales())
+
+
+def customer_first_purchase_cohorts(spark, tables_dir) -> DataFrame:
+    """Customers by month of first purchase, with their count, spend and lines in each later month."""
+    return reports.customer_first_purchase_cohorts(_t(spark, tables_dir).sales())

@@ -337,3 +337,12 @@ SELECT * FROM ({_FIRST_DELIVERY_JANUARY})"""
 
 SUMMARY_DATE_RANGE_READ_SQL = f"""
 SELECT * FROM ({CUSTOMER_DAILY_SUMMARY_SQL}) WHERE sale_date BETWEEN DATE '2024-01-01' AND DATE '2024-01-31'"""
+
+CUSTOMER_FIRST_PURCHASE_COHORTS_SQL = _with(_DECODED) + """
+, monthly AS (
+  SELECT customer_id, CAST(date_trunc('month', sale_date) AS DATE) AS month, sum(amount) AS spend, count(*) AS lines
+  FROM decoded WHERE customer_id IS NOT NULL AND sale_date IS NOT NULL GROUP BY ALL)
+, tagged AS (SELECT *, min(month) OVER (PARTITION BY customer_id) AS cohort_month FROM monthly)
+SELECT cohort_month, month, CAST(datediff('month', cohort_month, month) AS INTEGER) AS months_since,
+       count(*) AS customers, CAST(sum(spend) AS DECIMAL(38,2)) AS total_amount, CAST(sum(lines) AS BIGINT) AS lines
+FROM tagged GROUP BY cohort_month, month"""
