@@ -46,6 +46,7 @@ CASES = [
     ("product_weekday_profile", R.PRODUCT_WEEKDAY_PROFILE_SQL),
     ("sales_typed_landing", R.SALES_TYPED_LANDING_SQL),
     ("customer_first_purchase_cohorts", R.CUSTOMER_FIRST_PURCHASE_COHORTS_SQL),
+    ("store_delivery_delays", R.STORE_DELIVERY_DELAYS_SQL),
     ("summary_full_overwrite", R.SUMMARY_FULL_OVERWRITE_SQL),
     ("summary_partition_overwrite", R.SUMMARY_PARTITION_OVERWRITE_SQL),
     ("summary_date_range_read", R.SUMMARY_DATE_RANGE_READ_SQL),

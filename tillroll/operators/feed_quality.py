@@ -134,3 +134,21 @@ def without_resent(lines: DataFrame, resent: DataFrame) -> DataFrame:
     """
     repeats = resent.select(F.col("repeat_file").alias("feed_file")).distinct()
     return lines.join(bounded_broadcast(repeats, MAX_BROADCAST_FILES), "feed_file", "left_anti")
+
+
+def store_delivery_delays(profile: DataFrame) -> DataFrame:
+    """Per store: files delivered and the distribution of their delivery delay in days.
+
+    Works on the per-file profile (one row per file), so each store's group
+    holds one row per delivered file; the exact median and 90th percentile
+    interpolate between neighbouring delays.
+    """
+    store = F.regexp_extract(F.col("feed_file"), FEED_NAME_RE, 1)
+    return (profile.withColumn("store_code", F.when(store != "", store))
+            .groupBy("store_code").agg(
+                F.count(F.lit(1)).alias("files"),
+                F.count(F.when(F.col("delay_days") > 1, 1)).alias("late_files"),
+                F.avg("delay_days").alias("mean_delay_days"),
+                F.percentile("delay_days", 0.5).alias("median_delay_days"),
+                F.percentile("delay_days", 0.9).alias("p90_delay_days"),
+                F.max("delay_days").alias("max_delay_days")))

@@ -429,3 +429,9 @@ def product_weekday_profile(spark, tables_dir) -> DataFrame:
 def customer_first_purchase_cohorts(spark, tables_dir) -> DataFrame:
     """Customers by month of first purchase, with their count, spend and lines in each later month."""
     return reports.customer_first_purchase_cohorts(_t(spark, tables_dir).sales())
+
+
+def store_delivery_delays(spark, tables_dir) -> DataFrame:
+    """Per store: files, files more than a day late, and mean, median, 90th percentile and worst delay."""
+    profile = feed_quality.file_profile(_t(spark, tables_dir).classified(keep=("feed_file", "received_at")))
+    return feed_quality.store_delivery_delays(profile.select("feed_file", "delay_days"))

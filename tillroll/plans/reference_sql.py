@@ -346,3 +346,14 @@ CUSTOMER_FIRST_PURCHASE_COHORTS_SQL = _with(_DECODED) + """
 SELECT cohort_month, month, CAST(datediff('month', cohort_month, month) AS INTEGER) AS months_since,
        count(*) AS customers, CAST(sum(spend) AS DECIMAL(38,2)) AS total_amount, CAST(sum(lines) AS BIGINT) AS lines
 FROM tagged GROUP BY cohort_month, month"""
+
+STORE_DELIVERY_DELAYS_SQL = """
+WITH files AS (
+  SELECT feed_file, CAST(CAST(timezone('UTC', min(received_at)) AS DATE)
+         - CAST(strptime(regexp_extract(feed_file, '_([0-9]{8})_', 1), '%Y%m%d') AS DATE) AS INTEGER) AS delay_days
+  FROM sale_feed GROUP BY feed_file)
+SELECT nullif(regexp_extract(feed_file, '^pos([0-9]+)_([0-9]{8})_([0-9]+)\\.txt$', 1), '') AS store_code,
+       count(*) AS files, count(*) FILTER (WHERE delay_days > 1) AS late_files,
+       avg(delay_days) AS mean_delay_days, quantile_cont(delay_days, 0.5) AS median_delay_days,
+       quantile_cont(delay_days, 0.9) AS p90_delay_days, max(delay_days) AS max_delay_days
+FROM files GROUP BY 1"""
