@@ -173,3 +173,13 @@ def test_broadcast_only_under_a_proven_bound(spark):
         assert hinted.count() == refused.count() == 10
     finally:
         spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+
+
+def test_upsert_of_corrections_equals_one_pass_current(spark):
+    from tests.conftest import data_dir
+    from tillroll.plans import jobs
+    for sf in ("sf0.001", "odd"):
+        tables = data_dir(sf)
+        upserted = jobs.register_current(spark, tables)
+        one_pass = register_ops.current(parse_register_lines(spark.read.parquet(f"{tables}/register_lines.parquet")))
+        assert sorted(map(tuple, upserted.collect()), key=str) == sorted(map(tuple, one_pass.collect()), key=str)
