@@ -77,10 +77,15 @@ def test_sample_is_repeatable_and_sized(spark):
         assert abs(kept.get(d, 0) - 0.01 * m) <= 4 * math.sqrt(m * 0.01 * 0.99) + 2
 
 
-def test_forecast_beats_same_weekday_baseline(spark):
-    tables = data_dir("sf0.01")
+@pytest.mark.parametrize("sf", ["sf0.001", "sf0.01"])
+def test_forecast_beats_same_weekday_baseline(spark, sf):
+    tables = data_dir(sf)
     pred = {(r.product_id, r.sale_date): r.predicted_total for r in jobs.product_daily_forecast(spark, tables).collect()}
-    assert len(pred) == 560 and all(math.isfinite(v) for v in pred.values())
+    products = {p for p, _ in pred}
+    sold = jobs.sales_decode(spark, tables).where("product_id is not null and amount is not null") \
+        .select("product_id").distinct().count()
+    assert len(products) == min(20, sold) and len(pred) == 28 * len(products)
+    assert all(math.isfinite(v) for v in pred.values())
     actual = {(r.product_id, r.sale_date): float(r.total_amount or 0)
               for r in jobs.product_daily_balance(spark, tables).collect()}
     lines = spark.read.parquet(f"{tables}/sale_feed.parquet").where(
