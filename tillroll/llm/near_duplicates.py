@@ -95,9 +95,15 @@ def _sets(batches: Iterator[pa.RecordBatch], words: int) -> Iterator[pa.RecordBa
 
 
 def _confirmed(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """The pairs (a, b) whose sets share at least ``percent`` of their union."""
+    """The pairs (a, b) whose sets share at least ``percent`` of their union.
+
+    Only the sets that the pairs name are moved, so a round with few pairs costs little.
+    """
     common = F.size(F.array_intersect("left", "right"))
-    return (pairs.join(sets.toDF("b", "right"), "b").join(sets.toDF("a", "left"), "a")
+    right = sets.toDF("b", "right").join(broadcast_if_small(pairs), "b")
+    named = broadcast_if_small(pairs.select("a").distinct())
+    left = sets.toDF("a", "left").join(named, "a", "left_semi")
+    return (right.join(left, "a")
             .select("a", "b", common.alias("common"), (F.size("left") + F.size("right") - common).alias("all"))
             .where(F.col("common") * 100 >= F.col("all") * percent).select("a", "b"))
 
@@ -124,7 +130,8 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
                .select("id", F.explode("keys").alias("key")).distinct())
     shared = buckets.groupBy("key").agg(F.count("*").alias("members")).where("members > 1")
     buckets = buckets.join(shared.select("key"), "key", "left_semi").checkpoint()
-    sets = (texts.join(buckets.select("id").distinct(), "id", "left_semi")
+    sharing = broadcast_if_small(buckets.select("id").distinct().checkpoint())
+    sets = (texts.join(sharing, "id", "left_semi")
             .mapInArrow(lambda batches: _sets(batches, words), "id long, shingles array<long>")
             .checkpoint())
 
