@@ -3,7 +3,7 @@
 A passage recurs if 13 consecutive words also stand in another document.  The search goes from
 cheap to exact:
 
-1. Every window of 13 words names one of its six-word runs, the one with the least hash, as its
+1. Every window of 13 words names one of its seven-word runs, the one with the least hash, as its
    seed.  Equal windows name equal seeds, and neighbouring windows mostly share one, so a document
    has few seeds.  Only seeds found in two documents or more matter.
 2. Around recurring seeds, documents yield segments: the words of all windows with that seed.
@@ -24,10 +24,12 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tillroll.llm.sizes import BROADCAST_BYTES, broadcast_if_small
 from tillroll.llm.words import Words, sequence_hashes, split_words
+from tillroll.session import checkpoint_root
 
 WINDOW = 13
-SEED = 6
+SEED = 7
 SHARD_SEGMENTS = 20_000
 
 
@@ -165,11 +167,13 @@ def remove_repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col:
     that repeat an id never remove each other's words, and rows without an id neither lose words nor
     cost others theirs.  Other columns are ignored.
     """
-    texts = docs.select(F.col(id_col).cast("long").alias("id"), F.xxhash64(text_col).alias("digest"),
+    checkpoint_root(docs.sparkSession)
+    texts = docs.select(F.col(id_col).cast("long").alias("id"), (F.xxhash64(text_col) % 65536).alias("digest"),
                         F.col(text_col).alias("text"))
     seeds = texts.where("id is not null").select("id", "text").mapInArrow(_seeds, "seed long, id long")
     recurring = seeds.groupBy("seed").agg(F.min("id").alias("low"), F.max("id").alias("high")).where("low < high")
-    hits = seeds.join(recurring.select("seed"), "seed").groupBy("id").agg(F.collect_set("seed").alias("seeds"))
+    recurring = broadcast_if_small(recurring.select("seed").checkpoint(), 4 * BROADCAST_BYTES)
+    hits = seeds.join(recurring, "seed").groupBy("id").agg(F.collect_set("seed").alias("seeds"))
     segments = texts.join(hits, "id", "left").select("id", "digest", "text", "seeds").mapInArrow(
         _segments, "id long, digest long, seed long, at long, segment string")
     code = F.xxhash64("segment").alias("code")
