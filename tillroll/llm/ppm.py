@@ -169,7 +169,7 @@ class ByteModel:
 
 def _score_words(model: ByteModel, tokens: int, kinds: int) -> Callable:
     """(hash, n, score) of words: count and byte model, weighted by the chance of an unseen word."""
-    escape = kinds / (tokens + kinds)
+    escape = kinds / (tokens + kinds) if tokens else 1.0
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

@@ -16,6 +16,9 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tillroll.llm.sizes import broadcast_if_small
+from tillroll.session import checkpoint_root
+
 GROUP_PAGES = 64
 
 _VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
@@ -227,10 +230,11 @@ def extract_main_text(pages: DataFrame, id_col: str = "page_id", url_col: str =
     pages have an empty text.  Rows with a null URL form a host of their own; repeated rows are
     returned as often as they occur.
     """
+    checkpoint_root(pages.sparkSession)
     host = F.coalesce(F.lower(F.regexp_extract(url_col, r"://([^/?#]*)", 1)), F.lit(""))
     rows = pages.select(F.col(id_col).alias("page_id"), F.col(url_col).alias("url"), F.col(html_col).alias("html"), host.alias("host"))
     sizes = rows.groupBy("host").agg(F.ceil(F.count("*") / GROUP_PAGES).alias("groups"))
-    dealt = rows.join(sizes, "host").withColumn("part", F.pmod(F.xxhash64("page_id", "url"), "groups")).drop("groups")
+    dealt = rows.join(broadcast_if_small(sizes.checkpoint()), "host").withColumn("part", F.pmod(F.xxhash64("page_id", "url"), "groups")).drop("groups")
 
     def extract(group: pa.Table) -> pa.Table:
         trees = [parse(html or "") for html in group["html"].to_pylist()]
