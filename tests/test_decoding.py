@@ -82,3 +82,19 @@ def test_layout_as_data_changes_one_field(spark, lines):
     base = {r.line_no: r for r in decode_sales(lines, keep=("line_no",)).collect()}
     changed = {r.line_no: r for r in decode_sales(lines, layout, keep=("line_no",)).collect()}
     assert changed[1].product_id == 100 and changed[1].amount == base[1].amount
+
+
+def test_long_quoted_names_and_trailing_carriage_returns(spark):
+    from tillroll.functions.csv_fields import csv_fields
+    from tillroll.functions.fixed_width import parse_int
+    name = 'x, ""y"" ' * 6000
+    row = spark.createDataFrame([(f'17,"{name}",2000-01-01', "1234\r")], "line string, number string").select(
+        csv_fields(F.col("line")).alias("fields"), parse_int(F.col("number")).alias("number")).first()
+    assert row.fields == ["17", name.replace('""', '"'), "2000-01-01"] and row.number is None
+
+
+def test_feed_is_read_without_a_shuffle(spark, tmp_path):
+    from tillroll.sources.feed import read_feed_table
+    spark.range(3).write.parquet(str(tmp_path / "feed"))
+    plan = read_feed_table(spark, str(tmp_path / "feed"))._jdf.queryExecution().executedPlan().toString()
+    assert "Exchange" not in plan

@@ -12,7 +12,8 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # One field per match: a leading comma, then a quoted field or anything up to the next comma.
-_FIELD_RE = r',("(?:[^"]|"")*"|[^,]*)'
+# Possessive repeats match long quoted names without recursion.
+_FIELD_RE = r',("[^"]*+(?:""[^"]*+)*+"|[^,]*+)'
 
 
 def split_csv_line(line: Column) -> Column:
@@ -33,7 +34,7 @@ def csv_fields(line: Column) -> Column:
 
 def strict_int(text: Column) -> Column:
     """An optional sign and digits within 32 bits, no spaces; else NULL."""
-    return F.when(text.rlike(r"^[+-]?[0-9]+$"), text.try_cast("int"))
+    return F.when(text.rlike(r"^[+-]?[0-9]+\z"), text.try_cast("int"))
 
 
 def empty_to_null(text: Column) -> Column:

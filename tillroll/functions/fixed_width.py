@@ -23,7 +23,7 @@ from decimal import Decimal
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-INT_PATTERN = r"^[+-]?[0-9]+$"
+INT_PATTERN = r"^[+-]?[0-9]+\z"
 
 
 @dataclass(frozen=True)
@@ -67,19 +67,9 @@ def layout_from_rows(rows) -> tuple[Field, ...]:
     return tuple(sorted(fields, key=lambda f: f.start))
 
 
-MAX_LAYOUT_FIELDS = 1000
-
-
 def layout_from_table(layout_df: DataFrame) -> tuple[Field, ...]:
-    """Read a layout table into a tuple of fields.
-
-    A layout is configuration of a handful of rows; the size is checked before
-    it is brought to the driver.
-    """
-    rows = layout_df.limit(MAX_LAYOUT_FIELDS + 1).collect()
-    if len(rows) > MAX_LAYOUT_FIELDS:
-        raise ValueError(f"layout table has more than {MAX_LAYOUT_FIELDS} fields")
-    return layout_from_rows(rows)
+    """Read a layout table, one row of configuration per field, into a tuple of fields."""
+    return layout_from_rows(layout_df.collect())
 
 
 def slice_field(line: Column, field: Field) -> Column:
@@ -104,7 +94,7 @@ def _date_shape(fmt: str) -> str:
     out = []
     for ch in fmt:
         out.append("[0-9]" if ch.isalpha() else re.escape(ch))
-    return "^" + "".join(out) + "$"
+    return "^" + "".join(out) + r"\z"
 
 
 def parse_date(text: Column, fmt: str) -> Column:

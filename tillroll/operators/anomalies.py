@@ -10,16 +10,21 @@ def amount_anomalies(sales: DataFrame, fence: float = 3.0, min_history: int = 30
                      accuracy: int = 10_000) -> DataFrame:
     """Flag sales outside ``[q1 - fence*IQR, q3 + fence*IQR]`` of their (product, weekday).
 
+    A weekday with fewer than ``min_history`` amounts is judged by the quartiles of all the
+    product's days, so no sale goes unjudged.
+
     Quartiles come from ``percentile_approx``, a mergeable sketch, so a busy
-    product never sends its raw amounts to one task; groups with fewer than
-    ``min_history`` amounts are not judged.
+    product never sends its raw amounts to one task.
     """
     dated = sales.where(F.col("product_id").isNotNull() & F.col("amount").isNotNull()
                         & F.col("sale_date").isNotNull()).withColumn("weekday", F.dayofweek("sale_date"))
-    stats = (dated.groupBy("product_id", "weekday")
-             .agg(F.count(F.lit(1)).alias("history"),
-                  F.percentile_approx("amount", F.array(F.lit(0.25), F.lit(0.5), F.lit(0.75)), accuracy).alias("q"))
-             .where(F.col("history") >= min_history)
+    quartiles = F.percentile_approx("amount", F.array(F.lit(0.25), F.lit(0.5), F.lit(0.75)), accuracy)
+    whole = dated.groupBy("product_id").agg(F.count(F.lit(1)).alias("all_history"), quartiles.alias("all_q"))
+    enough = F.col("history") >= min_history
+    stats = (dated.groupBy("product_id", "weekday").agg(F.count(F.lit(1)).alias("history"), quartiles.alias("q"))
+             .join(whole, "product_id")
+             .select("product_id", "weekday", F.when(enough, F.col("history")).otherwise(F.col("all_history")).alias("history"),
+                     F.when(enough, F.col("q")).otherwise(F.col("all_q")).alias("q"))
              .select("product_id", "weekday", "history",
                      F.col("q")[0].alias("q1"), F.col("q")[1].alias("median_amount"), F.col("q")[2].alias("q3")))
     iqr = F.col("q3") - F.col("q1")
