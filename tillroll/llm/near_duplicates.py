@@ -21,6 +21,9 @@ from tillroll.llm.sizes import broadcast_if_small
 from tillroll.llm.words import mix, sequence_hashes, split_words
 from tillroll.session import checkpoint_root
 
+#: Centres that a bucket draws in every attempt after the first.
+CENTRES = 16
+
 
 def shingle_sets(texts: pa.Array, words: int) -> Iterator[np.ndarray]:
     """Sorted distinct shingle hashes of each text; a shorter text is one shingle, an empty one none."""
@@ -108,6 +111,27 @@ def _confirmed(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
             .where(F.col("common") * 100 >= F.col("all") * percent).select("a", "b"))
 
 
+def _candidates(groups: DataFrame, attempt: int) -> DataFrame:
+    """Pairs (a, b) between the centres of each bucket and its members of other components.
+
+    The first attempt has one centre, the least id.  Later ones draw several, each from a random
+    component, so that small components get their turn beside a large one.  Members are only tried
+    with centres of components at least as large as their own: a few stragglers beside a large
+    component then cost a few pairs, not one for each member of that component.
+    """
+    member = F.struct("id", "component", "size")
+    if attempt == 0:
+        drawn = [F.min_by(member, "id")]
+    else:
+        drawn = [F.min_by(member, F.struct(F.xxhash64("component", "key", F.lit(seed)), F.xxhash64("id", F.lit(seed))))
+                 for seed in range(attempt * CENTRES, (attempt + 1) * CENTRES)]
+    centres = (groups.groupBy("key").agg(F.min("component").alias("low"), F.max("component").alias("high"),
+                                         F.array_distinct(F.array(*drawn)).alias("centres"))
+               .where("low <> high").select("key", F.explode("centres").alias("centre")))
+    return (groups.join(centres, "key").where("component <> centre.component and size <= centre.size")
+            .select(F.least("id", "centre.id").alias("a"), F.greatest("id", "centre.id").alias("b")).distinct())
+
+
 def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", words: int = 5,
                     percent: int = 80, bands: int = 30, rows: int = 5) -> DataFrame:
     """One row per document: id, ``n_shingles``, ``component_id`` and ``kept``.
@@ -135,25 +159,23 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
             .mapInArrow(lambda batches: _sets(batches, words), "id long, shingles array<long>")
             .checkpoint())
 
-    groups, links, tried, attempt = buckets.withColumn("component", F.col("id")), None, None, 0
+    groups = buckets.withColumn("component", F.col("id")).withColumn("size", F.lit(1))
+    links, tried, attempt = None, None, 0
     while True:
-        order = F.col("id") if attempt == 0 else F.xxhash64("id", "key", F.lit(attempt))
-        centres = (groups.groupBy("key")
-                   .agg(F.min_by(F.struct("id", "component"), order).alias("centre"),
-                        F.min("component").alias("low"), F.max("component").alias("high"))
-                   .where("low <> high").select("key", "centre"))
-        pairs = (groups.join(centres, "key").where("component <> centre.component")
-                 .select(F.least("id", "centre.id").alias("a"), F.greatest("id", "centre.id").alias("b"))
-                 .distinct())
+        pairs = _candidates(groups, attempt)
         pairs = (pairs if tried is None else pairs.join(tried, ["a", "b"], "left_anti")).checkpoint()
+        if pairs.isEmpty():
+            break
         found = _confirmed(pairs, sets, percent).checkpoint()
         if found.isEmpty():
             break
         links = found if links is None else links.union(found)
         tried = pairs if tried is None else tried.union(pairs)
         components = connected_components(links)
-        groups = (buckets.join(components, buckets["id"] == components["node"], "left")
-                  .select("id", "key", F.coalesce("component", "id").alias("component")))
+        sizes = components.groupBy("component").agg(F.count("*").alias("size"))
+        sized = broadcast_if_small(components.join(sizes, "component").checkpoint())
+        groups = (buckets.join(sized, buckets["id"] == sized["node"], "left")
+                  .select("id", "key", F.coalesce("component", "id").alias("component"), F.coalesce("size", F.lit(1)).alias("size")))
         attempt += 1
 
     named = classes.withColumn("component_id", F.col("id"))
