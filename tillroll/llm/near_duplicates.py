@@ -111,15 +111,18 @@ def _confirmed(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
             .where(F.col("common") * 100 >= F.col("all") * percent).select("a", "b"))
 
 
-def _candidates(groups: DataFrame, attempt: int) -> DataFrame:
+def _candidates(groups: DataFrame, attempt: int, percent: int) -> DataFrame:
     """Pairs (a, b) between the centres of each bucket and its members of other components.
 
     The first attempt has one centre, the least id.  Later ones draw several, each from a random
     component, so that small components get their turn beside a large one.  Members are only tried
     with centres of components at least as large as their own: a few stragglers beside a large
-    component then cost a few pairs, not one for each member of that component.
+    component then cost a few pairs, not one for each member of that component.  Sets whose lengths
+    alone rule out a link are not paired.
     """
-    member = F.struct("id", "component", "size")
+    member = F.struct("id", "component", "size", "n_shingles")
+    alike = (F.least("n_shingles", "centre.n_shingles") * 100
+             >= F.greatest("n_shingles", "centre.n_shingles") * percent)
     if attempt == 0:
         drawn = [F.min_by(member, "id")]
     else:
@@ -128,7 +131,7 @@ def _candidates(groups: DataFrame, attempt: int) -> DataFrame:
     centres = (groups.groupBy("key").agg(F.min("component").alias("low"), F.max("component").alias("high"),
                                          F.array_distinct(F.array(*drawn)).alias("centres"))
                .where("low <> high").select("key", F.explode("centres").alias("centre")))
-    return (groups.join(centres, "key").where("component <> centre.component and size <= centre.size")
+    return (groups.join(centres, "key").where("component <> centre.component and size <= centre.size").where(alike)
             .select(F.least("id", "centre.id").alias("a"), F.greatest("id", "centre.id").alias("b")).distinct())
 
 
@@ -151,7 +154,7 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     full = signed.where("n_shingles > 0 and id is not null")
     classes = full.groupBy("one", "two").agg(F.min("id").alias("id")).checkpoint()
     buckets = (full.join(classes, ["one", "two", "id"], "left_semi")
-               .select("id", F.explode("keys").alias("key")).distinct())
+               .select("id", "n_shingles", F.explode("keys").alias("key")).distinct())
     shared = buckets.groupBy("key").agg(F.count("*").alias("members")).where("members > 1")
     buckets = buckets.join(shared.select("key"), "key", "left_semi").checkpoint()
     sharing = broadcast_if_small(buckets.select("id").distinct().checkpoint())
@@ -162,7 +165,7 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     groups = buckets.withColumn("component", F.col("id")).withColumn("size", F.lit(1))
     links, tried, attempt = None, None, 0
     while True:
-        pairs = _candidates(groups, attempt)
+        pairs = _candidates(groups, attempt, percent)
         pairs = (pairs if tried is None else pairs.join(tried, ["a", "b"], "left_anti")).checkpoint()
         if pairs.isEmpty():
             break
@@ -175,7 +178,7 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
         sizes = components.groupBy("component").agg(F.count("*").alias("size"))
         sized = broadcast_if_small(components.join(sizes, "component").checkpoint())
         groups = (buckets.join(sized, buckets["id"] == sized["node"], "left")
-                  .select("id", "key", F.coalesce("component", "id").alias("component"), F.coalesce("size", F.lit(1)).alias("size")))
+                  .select("id", "key", "n_shingles", F.coalesce("component", "id").alias("component"), F.coalesce("size", F.lit(1)).alias("size")))
         attempt += 1
 
     named = classes.withColumn("component_id", F.col("id"))
