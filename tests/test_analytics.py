@@ -1,5 +1,6 @@
 """Sketches and analytics checked against brute force or their quality laws."""
 
+import datetime as dt
 import math
 from collections import Counter
 from decimal import Decimal
@@ -9,6 +10,8 @@ from pyspark.sql import functions as F
 
 from tests.conftest import data_dir
 from tillroll.operators import sketches
+from tillroll.operators.anomalies import amount_anomalies
+from tillroll.operators.segments import customer_features, segment_customers
 from tillroll.plans import jobs
 
 
@@ -104,11 +107,31 @@ def test_forecast_beats_same_weekday_baseline(spark, sf):
     assert err <= base
 
 
-def test_segments_and_anomalies_run(spark):
-    tables = data_dir("sf0.001")
-    seg = jobs.customer_segments(spark, tables)
-    rows = seg.collect()
-    assert len(rows) == len({r.customer_id for r in rows}) > 0
-    assert {r.segment_name for r in rows} <= {"occasional", "regular", "frequent", "top", "refunds"}
-    flagged = jobs.sales_amount_anomalies(spark, tables).collect()
-    assert all(r.amount < r.lower_fence or r.amount > r.upper_fence for r in flagged)
+SALES_SCHEMA = "customer_id int, product_id int, sale_date date, amount decimal(10,2)"
+
+
+def test_segments_of_known_customers(spark):
+    # Made-up customers: four clear levels of spending, one refunded, one without any amount.
+    day = dt.date(2024, 1, 1)
+    spend = {1: [1], 2: [2], 3: [20] * 5, 4: [21] * 5, 5: [200] * 40, 6: [210] * 40, 7: [3000] * 300, 8: [3100] * 300,
+             9: [-5], 10: [None]}
+    rows = [(c, 1, day + dt.timedelta(n), None if a is None else Decimal(a))
+            for c, amounts in spend.items() for n, a in enumerate(amounts)]
+    found = segment_customers(customer_features(spark.createDataFrame(rows, SALES_SCHEMA))).collect()
+    names = {r.customer_id: r.segment_name for r in found}
+    assert names == {1: "occasional", 2: "occasional", 3: "regular", 4: "regular", 5: "frequent", 6: "frequent",
+                     7: "top", 8: "top", 9: "refunds", 10: "unpriced"}
+    assert {(r.active_days, r.sale_count, r.total_amount) for r in found if r.customer_id in (3, 10)} == {
+        (5, 5, Decimal("100.00")), (0, 0, None)}
+
+
+def test_anomalies_of_known_sales(spark):
+    # Made-up sales: Mondays cost 10 to 13, so a Monday sale of 100 stands out; the one Tuesday sale
+    # is judged by the whole product.
+    monday = dt.date(2024, 1, 1)
+    rows = [(1, 5, monday, Decimal(10 + n % 4)) for n in range(40)]
+    rows += [(1, 5, monday, Decimal(100)), (1, 5, monday + dt.timedelta(1), Decimal(500)),
+             (1, 5, monday + dt.timedelta(1), Decimal(12)), (1, 5, monday, None)]
+    found = amount_anomalies(spark.createDataFrame(rows, SALES_SCHEMA)).collect()
+    assert {(r.sale_date, r.amount) for r in found} == {
+        (monday, Decimal("100.00")), (monday + dt.timedelta(1), Decimal("500.00"))}

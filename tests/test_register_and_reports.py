@@ -160,13 +160,13 @@ def test_identity_clusters_are_transitive(spark):
     assert got == {1: (1, 3), 2: (1, 3), 3: (1, 3), 4: (4, 1)}
 
 
-def test_broadcast_only_under_a_proven_bound(spark):
+def test_broadcast_only_under_a_measured_size(spark):
     from tillroll.operators.enrich import bounded_broadcast
     spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
     try:
         big = spark.range(1000).withColumnRenamed("id", "k")
         small = spark.range(10).withColumnRenamed("id", "k")
-        hinted = big.join(bounded_broadcast(small, 100), "k")
+        hinted = big.join(bounded_broadcast(small, 1000), "k")
         assert "BroadcastHashJoin" in hinted._jdf.queryExecution().executedPlan().toString()
         refused = big.join(bounded_broadcast(small, 5), "k")
         assert "BroadcastHashJoin" not in refused._jdf.queryExecution().executedPlan().toString()

@@ -13,8 +13,7 @@ A customer id registered k times yields k rows per sale, one per register row.
 
 The join strategy is left to adaptive execution: when the register side
 turns out small at runtime it is broadcast, otherwise a shuffle join with
-skew splitting runs.  ``broadcast_rows`` forces a broadcast only after the
-register is proven to hold at most that many rows.
+skew splitting runs.
 """
 
 from __future__ import annotations
@@ -25,13 +24,17 @@ from pyspark.sql import functions as F
 from tillroll import UNIDENTIFIED
 
 
-def bounded_broadcast(df: DataFrame, max_rows: int | None) -> DataFrame:
-    """Broadcast hint only when the frame provably holds at most ``max_rows`` rows."""
-    if max_rows is None:
-        return df
-    if df.limit(max_rows + 1).count() <= max_rows:
-        return F.broadcast(df)
-    return df
+#: Largest table that is broadcast on purpose.
+BROADCAST_BYTES = 32 << 20
+
+
+def bounded_broadcast(df: DataFrame, max_bytes: int) -> DataFrame:
+    """``df`` with a broadcast hint if its rows, written as JSON, take at most ``max_bytes``.
+
+    The rows are read once to measure them, so pass a table that is cheap to read.
+    """
+    size = df.agg(F.sum(F.octet_length(F.to_json(F.struct("*"))))).first()[0] or 0
+    return F.broadcast(df) if size <= max_bytes else df
 
 
 def name_lookup(register: DataFrame, label_unmatched: bool = True) -> DataFrame:
@@ -40,11 +43,9 @@ def name_lookup(register: DataFrame, label_unmatched: bool = True) -> DataFrame:
     return reg.select("customer_id", F.coalesce(F.col("name"), F.lit(UNIDENTIFIED)).alias("name"))
 
 
-def enrich_sales(sales: DataFrame, register: DataFrame, label_unmatched: bool = True,
-                 broadcast_rows: int | None = None) -> DataFrame:
+def enrich_sales(sales: DataFrame, register: DataFrame, label_unmatched: bool = True) -> DataFrame:
     """Every sale with the registered name(s) of its customer."""
-    lookup = bounded_broadcast(name_lookup(register).withColumnRenamed("customer_id", "_rid"),
-                               broadcast_rows)
+    lookup = name_lookup(register).withColumnRenamed("customer_id", "_rid")
     joined = sales.join(lookup, sales["customer_id"] == lookup["_rid"], "left")
     name = F.col("name")
     if label_unmatched:

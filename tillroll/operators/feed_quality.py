@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tillroll.functions.dates import utc_date
 from tillroll.functions.money import WIDE_TOTAL_TYPE
 from tillroll.functions.text import is_blank, strip_cr
-from tillroll.operators.enrich import bounded_broadcast
+from tillroll.operators.enrich import BROADCAST_BYTES, bounded_broadcast
 from tillroll.session import checkpoint_root
 from tillroll.sources.feed import FEED_NAME_RE, business_day, delivery_seq
 
@@ -51,25 +51,32 @@ def error_summary(classified_with_time: DataFrame) -> DataFrame:
 
 
 def duplicate_lines(lines: DataFrame) -> DataFrame:
-    """Line texts delivered on two or more lines of the whole feed (exact text match)."""
+    """Line texts delivered on two or more lines of the whole feed (exact text match).
+
+    Few lines repeat and some carry long trailers, so 128-bit hashes are counted first and only
+    the texts of repeated hashes are grouped.
+    """
     text = strip_cr(F.col("value"))
     keyed = lines.select(text.alias("line_text"), "feed_file", "received_at").where(~is_blank(F.col("line_text")))
-    return (keyed.groupBy("line_text").agg(
+    keyed = keyed.withColumns({"h1": F.xxhash64("line_text"), "h2": F.xxhash64(F.lit(1), F.col("line_text"))})
+    repeated = keyed.groupBy("h1", "h2").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("h1", "h2")
+    checkpoint_root(lines.sparkSession)
+    repeated = bounded_broadcast(repeated.checkpoint(), BROADCAST_BYTES)
+    return (keyed.join(repeated, ["h1", "h2"], "left_semi").groupBy("line_text").agg(
         F.count(F.lit(1)).alias("occurrences"),
         F.countDistinct("feed_file").alias("files"),
         F.min("received_at").alias("first_received_at"))
         .where(F.col("occurrences") >= 2))
 
 
-def resent_files(lines: DataFrame) -> DataFrame:
-    """Pairs of files of one store and business day whose (line_no, value) sets are equal.
+def _confirmed_copies(lines: DataFrame) -> DataFrame:
+    """Files of one store and business day whose (line_no, value) sets equal another's.
 
-    Files are fingerprinted (line count and two independent order-free
+    ``rep_file`` and ``rep_seq`` name the first delivery of each group.  Files are fingerprinted (line count and two independent order-free
     hashes of their lines) and grouped by store, day and fingerprint.  Each
     file of a group is then checked line by line against the group's first
     delivery only, so the exact check reads every candidate line once
-    however many copies a file has; equal files are equal to each other,
-    and pairs are formed among the confirmed files of a group.
+    however many copies a file has.
 
     The per-file fingerprints, the candidate lines and the confirmed files
     are small and reused, so they are written as reliable checkpoints: the
@@ -92,17 +99,29 @@ def resent_files(lines: DataFrame) -> DataFrame:
     ).checkpoint()
     group = ["store_code", "bday", "line_count", "h1", "h2"]
     groups = (files.groupBy(*group)
-              .agg(F.count(F.lit(1)).alias("copies"), F.min_by("feed_file", "seq").alias("rep_file"))
+              .agg(F.count(F.lit(1)).alias("copies"), F.min_by("feed_file", "seq").alias("rep_file"),
+                   F.min("seq").alias("rep_seq"))
               .where(F.col("copies") >= 2))
     candidates = files.join(groups, group)
-    cand_lines = (keyed.join(candidates.select("feed_file", "rep_file"), "feed_file")
+    named = bounded_broadcast(candidates.select("feed_file", "rep_file").checkpoint(), BROADCAST_BYTES)
+    cand_lines = (keyed.join(named, "feed_file")
                   .select("feed_file", "rep_file", "line_no", "value").checkpoint())
     rep_lines = cand_lines.where(F.col("feed_file") == F.col("rep_file")).select("rep_file", "line_no", "value")
     matched = (cand_lines.join(rep_lines, ["rep_file", "line_no", "value"])
                .groupBy("feed_file").agg(F.count(F.lit(1)).alias("matches")))
-    confirmed = (candidates.join(matched, "feed_file")
-                 .where(F.col("matches") == F.col("line_count"))
-                 .select("feed_file", "rep_file", "seq", "line_count", "received_at").checkpoint())
+    return (candidates.join(matched, "feed_file")
+            .where(F.col("matches") == F.col("line_count"))
+            .select("feed_file", "rep_file", "rep_seq", "seq", "line_count", "received_at").checkpoint())
+
+
+def repeated_files(lines: DataFrame) -> DataFrame:
+    """Names of files that deliver an earlier file of the same store and business day again whole."""
+    return _confirmed_copies(lines).where("seq > rep_seq").select("feed_file")
+
+
+def resent_files(lines: DataFrame) -> DataFrame:
+    """Every pair of equal files of one store and business day, with the delay between them."""
+    confirmed = _confirmed_copies(lines)
     a, b = confirmed.alias("a"), confirmed.alias("b")
     pairs = a.join(b, (F.col("a.rep_file") == F.col("b.rep_file")) & (F.col("a.seq") < F.col("b.seq")))
     return pairs.select(
@@ -122,18 +141,12 @@ def late_sales(decoded_with_file: DataFrame) -> DataFrame:
                     F.datediff("business_day", "sale_date").cast("int").alias("days_late")))
 
 
-MAX_BROADCAST_FILES = 2_000_000
-
-
-def without_resent(lines: DataFrame, resent: DataFrame) -> DataFrame:
-    """Lines of every file except those delivered again whole as a repeat.
+def without_resent(lines: DataFrame, repeated: DataFrame) -> DataFrame:
+    """Lines of every file except those in ``repeated``.
 
-    The repeat list holds one row per file; it is broadcast once it is proven
-    to hold at most ``MAX_BROADCAST_FILES`` names, so the lines are filtered
-    where they are read instead of being shuffled.
+    A list of file names that is small enough is broadcast, so lines are filtered where they are read.
     """
-    repeats = resent.select(F.col("repeat_file").alias("feed_file")).distinct()
-    return lines.join(bounded_broadcast(repeats, MAX_BROADCAST_FILES), "feed_file", "left_anti")
+    return lines.join(bounded_broadcast(repeated, BROADCAST_BYTES), "feed_file", "left_anti")
 
 
 def store_delivery_delays(profile: DataFrame) -> DataFrame:

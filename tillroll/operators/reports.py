@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from tillroll import UNIDENTIFIED
 from tillroll.functions.money import WIDE_TOTAL_TYPE, final_metrics, partial_metrics, scaled_partials
-from tillroll.operators.enrich import bounded_broadcast, name_multiplicity
+from tillroll.operators.enrich import name_multiplicity
 
 CUSTOMER_SUMMARY_COLUMNS = ("customer_id", "name", "sale_date", "total_amount", "sale_count", "avg_ticket")
 PRODUCT_BALANCE_COLUMNS = ("product_id", "sale_date", "total_amount", "sale_count", "avg_ticket")
@@ -38,8 +38,7 @@ def finish(df: DataFrame, keys, total_type: str = "decimal(21,2)") -> DataFrame:
 
 
 def customer_summary_from_partials(daily: DataFrame, register: DataFrame,
-                                   label_unmatched: bool = True,
-                                   broadcast_rows: int | None = None) -> DataFrame:
+                                   label_unmatched: bool = True) -> DataFrame:
     """Customer daily summary from (customer_id, sale_date) partials and the register.
 
     Each (customer_id, name) of the register carries its number of register
@@ -47,8 +46,7 @@ def customer_summary_from_partials(daily: DataFrame, register: DataFrame,
     join would.  Unregistered ids keep their own id and get the label (or
     NULL under the narrow rule).
     """
-    names = bounded_broadcast(name_multiplicity(register).withColumnRenamed("customer_id", "_rid"),
-                              broadcast_rows)
+    names = name_multiplicity(register).withColumnRenamed("customer_id", "_rid")
     joined = daily.join(names, daily["customer_id"] == names["_rid"], "left")
     fallback = F.lit(UNIDENTIFIED) if label_unmatched else F.lit(None).cast("string")
     copies = F.coalesce(F.col("copies"), F.lit(1))
@@ -60,11 +58,10 @@ def customer_summary_from_partials(daily: DataFrame, register: DataFrame,
     ).select("customer_id", "name", "sale_date", *final_metrics())
 
 
-def customer_daily_summary(sales: DataFrame, register: DataFrame, label_unmatched: bool = True,
-                           broadcast_rows: int | None = None) -> DataFrame:
+def customer_daily_summary(sales: DataFrame, register: DataFrame, label_unmatched: bool = True) -> DataFrame:
     """Total, count and average ticket per customer, name and sale date."""
     daily = partials(sales, ["customer_id", "sale_date"])
-    return customer_summary_from_partials(daily, register, label_unmatched, broadcast_rows)
+    return customer_summary_from_partials(daily, register, label_unmatched)
 
 
 def product_daily_balance(sales: DataFrame) -> DataFrame:

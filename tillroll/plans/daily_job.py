@@ -1,22 +1,19 @@
 """The daily sales job: register CSV and fixed-width sales files in, two
 date-partitioned reports out.
 
-The decoded sales are reduced once to (customer_id, product_id, sale_date)
-partials, which feed both reports, so the sales files are scanned once per
-run.  Session, paths, format and overwrite policy are arguments; errors
+Each report sums the sales straight to its own (id, date) groups, with partial
+sums before the shuffle, so no table near the size of the feed is stored or
+moved.  Session, paths, format and overwrite policy are arguments; errors
 (a missing input, an unknown format) propagate to the caller, and the
 format is checked before any output is touched.
 """
 
 from __future__ import annotations
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillroll.functions.money import final_metrics, merge_partials, partial_metrics
-from tillroll.operators.reports import customer_summary_from_partials, reconcile
-from tillroll.session import checkpoint_root
+from tillroll.operators.reports import customer_daily_summary, product_daily_balance, reconcile
 from tillroll.sinks.reports import check_format, read_table, write_table
 from tillroll.sources.feed import decode_sales, read_feed_files
 from tillroll.sources.register import read_register_csv
@@ -31,23 +28,21 @@ STACKED_COLUMNS = ["report", "customer_id", "name", "product_id", "sale_date",
                    "total_amount", "sale_count", "avg_ticket"]
 
 
-def build_reports(sales: DataFrame, register: DataFrame, label_unmatched: bool = True,
-                  materialize: bool = False):
-    """Both daily reports from decoded sales, sharing one pre-aggregation.
+def write_reports(sales: DataFrame, register: DataFrame, customer_out: str, product_out: str, fmt: str = "csv",
+                  partition_by: str = "sale_date", overwrite: str = "all", label_unmatched: bool = True) -> None:
+    """Build both daily reports from decoded sales and write them."""
+    check_format(fmt)
+    write_table(customer_daily_summary(sales, register, label_unmatched), customer_out, fmt, partition_by, overwrite)
+    write_table(product_daily_balance(sales), product_out, fmt, partition_by, overwrite)
 
-    Returns (customer_summary, product_balance, shared_partials).  With
-    ``materialize`` the shared partials are written as a reliable checkpoint
-    first; otherwise the caller may persist them when both reports are written.
-    """
-    shared = sales.groupBy("customer_id", "product_id", "sale_date").agg(*partial_metrics())
-    if materialize:
-        checkpoint_root(sales.sparkSession)
-        shared = shared.checkpoint()
-    per_customer = shared.groupBy("customer_id", "sale_date").agg(*merge_partials())
-    customer = customer_summary_from_partials(per_customer, register, label_unmatched)
-    product = (shared.groupBy("product_id", "sale_date").agg(*merge_partials())
-               .select("product_id", "sale_date", *final_metrics()))
-    return customer, product, shared
+
+def reconcile_written(spark: SparkSession, sales: DataFrame, customer_out: str, product_out: str, out: str,
+                      fmt: str = "csv") -> DataFrame:
+    """Compare the reports as they stand on disk with the sales; writes the result to ``out`` and returns it."""
+    checked = reconcile(sales, read_table(spark, customer_out, CUSTOMER_SUMMARY_SCHEMA, fmt),
+                        read_table(spark, product_out, PRODUCT_BALANCE_SCHEMA, fmt))
+    write_table(checked, out, "parquet", partition_by=None)
+    return read_table(spark, out, checked.schema)
 
 
 def run(spark: SparkSession, register_path: str, sales_path: str, customer_out: str, product_out: str,
@@ -55,36 +50,21 @@ def run(spark: SparkSession, register_path: str, sales_path: str, customer_out:
         label_unmatched: bool = True, reconciliation_out: str | None = None) -> None:
     """Read both inputs, build both reports and write them.
 
-    With ``reconciliation_out``, the per-date check that both reports add up
-    to the decoded feed total is written there as well.
+    With ``reconciliation_out``, the written reports are read back, and the
+    per-date check against the decoded feed total is written there as well.
     """
     check_format(fmt)
     register = read_register_csv(spark, register_path)
     sales = decode_sales(read_feed_files(spark, sales_path))
-    customer, product, shared = build_reports(sales, register, label_unmatched)
-    shared.persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        write_table(customer, customer_out, fmt, partition_by, overwrite)
-        write_table(product, product_out, fmt, partition_by, overwrite)
-        if reconciliation_out:
-            feed = (shared.groupBy("sale_date").agg(*merge_partials())
-                    .select("sale_date", F.col("sum_amount").alias("amount")))
-            (reconcile(feed, customer, product).coalesce(1)
-             .write.mode("overwrite").parquet(reconciliation_out))
-    finally:
-        shared.unpersist()
+    write_reports(sales, register, customer_out, product_out, fmt, partition_by, overwrite, label_unmatched)
+    if reconciliation_out:
+        reconcile_written(spark, sales, customer_out, product_out, reconciliation_out, fmt)
 
 
 def read_reports(spark: SparkSession, customer_out: str, product_out: str, fmt: str = "csv") -> DataFrame:
     """Both written reports read back and stacked with a ``report`` tag."""
-    cust = read_table(spark, customer_out, CUSTOMER_SUMMARY_SCHEMA, fmt).select(
-        F.lit("customer_summary").alias("report"), "customer_id", "name",
-        F.lit(None).cast("int").alias("product_id"), "sale_date", "total_amount", "sale_count", "avg_ticket")
-    prod = read_table(spark, product_out, PRODUCT_BALANCE_SCHEMA, fmt).select(
-        F.lit("product_balance").alias("report"), F.lit(None).cast("int").alias("customer_id"),
-        F.lit(None).cast("string").alias("name"), "product_id", "sale_date",
-        "total_amount", "sale_count", "avg_ticket")
-    return cust.unionByName(prod)
+    return stack_reports(read_table(spark, customer_out, CUSTOMER_SUMMARY_SCHEMA, fmt),
+                         read_table(spark, product_out, PRODUCT_BALANCE_SCHEMA, fmt))
 
 
 def stack_reports(customer: DataFrame, product: DataFrame) -> DataFrame:
@@ -98,23 +78,23 @@ def stack_reports(customer: DataFrame, product: DataFrame) -> DataFrame:
     return cust.unionByName(prod)
 
 
-def rerun_dates(spark: SparkSession, register: DataFrame, all_sales: DataFrame, batch_sales: DataFrame,
-                customer_out: str, product_out: str, fmt: str = "parquet",
-                label_unmatched: bool = True) -> None:
-    """Recompute both reports for the sale dates a late batch touches.
+def sales_of_dates(all_sales: DataFrame, batch_sales: DataFrame) -> DataFrame:
+    """The sales whose date, or missing date, occurs in ``batch_sales``.
 
-    Only those date folders are replaced (dynamic partition overwrite);
-    every other date keeps its earlier files.  The dates of a batch are a
-    small set, so the semi join is broadcast by adaptive execution, and a
-    date-partitioned sales table is pruned to those dates.
+    Dated sales are matched by plain equality, so a sales table partitioned by date is read only
+    for those dates.  The dates are distinct days, few enough to broadcast at any feed size.
     """
-    check_format(fmt)
-    dates = batch_sales.select(F.col("sale_date").alias("_d")).distinct()
-    touched = all_sales.join(dates, all_sales["sale_date"].eqNullSafe(dates["_d"]), "left_semi")
-    customer, product, shared = build_reports(touched, register, label_unmatched)
-    shared.persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        write_table(customer, customer_out, fmt, "sale_date", overwrite="partitions")
-        write_table(product, product_out, fmt, "sale_date", overwrite="partitions")
-    finally:
-        shared.unpersist()
+    # A comparison leaves out missing dates as a NULL test would, and only a comparison makes Spark
+    # expect few dates and prune the partitions of the other table by them.
+    dates = batch_sales.where("sale_date >= date'0001-01-01'").select("sale_date").distinct()
+    touched = all_sales.join(F.broadcast(dates), "sale_date", "left_semi").select(all_sales.columns)
+    if batch_sales.where("sale_date is null").isEmpty():
+        return touched
+    return touched.unionByName(all_sales.where("sale_date is null"))
+
+
+def rerun_dates(all_sales: DataFrame, batch_sales: DataFrame, register: DataFrame, customer_out: str,
+                product_out: str, fmt: str = "parquet", label_unmatched: bool = True) -> None:
+    """Recompute both reports for the sale dates a late batch touches; other dates stay as they are."""
+    write_reports(sales_of_dates(all_sales, batch_sales), register, customer_out, product_out, fmt,
+                  "sale_date", "partitions", label_unmatched)

@@ -1,7 +1,7 @@
 """One function per report or check, each taking ``(spark, tables_dir)``.
 
 ``tables_dir`` is a folder of input tables (see :mod:`tillroll.plans.tables`).
-Each function returns a lazy DataFrame; nothing runs until an action.
+Functions that write or keep intermediate results run those steps at once; the rest is lazy.
 """
 
 from __future__ import annotations
@@ -42,9 +42,9 @@ def sales_decode_quarantine(spark, tables_dir) -> DataFrame:
     both tables read back.
     """
     from tillroll.sinks.quarantine import read_split, write_split
-    clean, quarantine = _scratch(spark, "clean-sales"), _scratch(spark, "quarantine")
-    write_split(_t(spark, tables_dir).classified(), clean, quarantine)
-    return read_split(spark, clean, quarantine)
+    out = _scratch(spark, "classified-sales")
+    write_split(_t(spark, tables_dir).classified(), out)
+    return read_split(spark, out)
 
 
 def sales_decode_strict(spark, tables_dir) -> DataFrame:
@@ -169,7 +169,7 @@ def top_products_per_month(spark, tables_dir) -> DataFrame:
 
 
 def _sales_without_resent(t: InputTables) -> DataFrame:
-    lines = feed_quality.without_resent(t.feed_lines, feed_quality.resent_files(t.feed_lines))
+    lines = feed_quality.without_resent(t.feed_lines, feed_quality.repeated_files(t.feed_lines))
     return t.sales(lines=lines)
 
 
@@ -198,20 +198,15 @@ def customer_daily_summary_asof(spark, tables_dir) -> DataFrame:
 
 
 def report_reconciliation(spark, tables_dir) -> DataFrame:
-    """Per sale date, the feed total against the totals of both daily reports.
+    """Per sale date, the feed total against the totals of both daily reports as written.
 
-    All three totals derive from one (customer, product, date) pre-aggregation,
-    written once as a reliable checkpoint, so the feed is decoded once.
+    Writes both reports, reads them back and writes the comparison next to them.
     """
-    from tillroll.functions.money import merge_partials
-    from tillroll.plans.daily_job import build_reports
-    from tillroll.session import checkpoint_root
-    checkpoint_root(spark)
-    t = _t(spark, tables_dir)
-    customer, product, shared = build_reports(t.sales(), t.register(), materialize=True)
-    feed = (shared.groupBy("sale_date").agg(*merge_partials())
-            .select("sale_date", F.col("sum_amount").alias("amount")))
-    return reports.reconcile(feed, customer, product)
+    from tillroll.plans.daily_job import reconcile_written, write_reports
+    t, out = _t(spark, tables_dir), _scratch(spark, "reports")
+    customer, product = f"{out}/customer_summary", f"{out}/product_balance"
+    write_reports(t.sales(), t.register(), customer, product, "parquet")
+    return reconcile_written(spark, t.sales(), customer, product, f"{out}/reconciliation", "parquet")
 
 
 # ------------------------------------------------------------------ feed checks
@@ -359,12 +354,6 @@ def summary_date_range_read(spark, tables_dir) -> DataFrame:
         *CUSTOMER_COLUMNS)
 
 
-def report_reconciliation_written(spark, tables_dir, out: str) -> DataFrame:
-    """Write the reconciliation as Parquet next to the reports and read it back."""
-    report_reconciliation(spark, tables_dir).write.mode("overwrite").parquet(out)
-    return spark.read.parquet(out)
-
-
 def sales_fixed_width_encode(spark, tables_dir) -> DataFrame:
     """Encode decoded sales back into 31-character lines, write them as text, read them back."""
     from tillroll.sinks.fixed_width import write_fixed_width
@@ -380,7 +369,7 @@ def sales_typed_landing(spark, tables_dir) -> DataFrame:
     typed = typed_sales(_t(spark, tables_dir).feed_lines)
     # rebalance: adaptive execution splits a heavy date into several files and merges light ones
     typed.hint("rebalance", "sale_date").write.mode("overwrite").partitionBy("sale_date").parquet(out)
-    return spark.read.parquet(out).select(*LANDED_COLUMNS)
+    return spark.read.schema(typed.schema).parquet(out).select(*LANDED_COLUMNS)
 
 
 # ------------------------------------------------------------------ analytics

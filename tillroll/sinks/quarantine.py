@@ -2,27 +2,21 @@
 
 from __future__ import annotations
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-CLASSIFIED_COLUMNS = ["feed_file", "line_no", "status", "reason", "value", "sale_id", "customer_id",
-                      "product_id", "amount", "sale_date"]
+CLASSIFIED_SCHEMA = ("feed_file STRING, line_no INT, status STRING, reason STRING, value STRING, sale_id INT, "
+                     "customer_id INT, product_id INT, amount DECIMAL(10,2), sale_date DATE")
+CLASSIFIED_COLUMNS = [field.split()[0] for field in CLASSIFIED_SCHEMA.split(", ")]
 
 
-def write_split(classified: DataFrame, clean_path: str, quarantine_path: str) -> None:
-    """Write status 'ok' rows to ``clean_path`` and the rest to ``quarantine_path`` (Parquet).
+def write_split(classified: DataFrame, path: str) -> None:
+    """Write lines below ``path`` as two Parquet tables: ``status=ok`` and ``status=quarantined``.
 
-    The classified lines are persisted so the feed is decoded once for both writes.
+    One pass over the feed fills both.
     """
-    classified = classified.persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        classified.where(F.col("status") == "ok").write.mode("overwrite").parquet(clean_path)
-        classified.where(F.col("status") != "ok").write.mode("overwrite").parquet(quarantine_path)
-    finally:
-        classified.unpersist()
+    classified.write.partitionBy("status").parquet(path)
 
 
-def read_split(spark: SparkSession, clean_path: str, quarantine_path: str) -> DataFrame:
-    return (spark.read.parquet(clean_path).select(*CLASSIFIED_COLUMNS)
-            .unionByName(spark.read.parquet(quarantine_path).select(*CLASSIFIED_COLUMNS)))
+def read_split(spark: SparkSession, path: str) -> DataFrame:
+    """Both tables together."""
+    return spark.read.schema(CLASSIFIED_SCHEMA).parquet(path).select(*CLASSIFIED_COLUMNS)

@@ -1,26 +1,36 @@
-"""Writing and reading date-partitioned report folders.
+"""Writing and reading reports that can be replaced while they are read.
 
-``write_table`` always states its overwrite mode on the write itself, so a
-session-wide ``partitionOverwriteMode`` can never change what gets deleted:
+A report folder holds two things:
 
-* ``overwrite="all"`` replaces the whole folder (the default);
-* ``overwrite="partitions"`` replaces only the partition folders present in
-  the new data and leaves every other date untouched.
+* ``data/version=<number>/``: the files of one write, one folder per date;
+* ``log/``: one row per finished write, with the dates that it replaced.
 
-Rows are repartitioned on the partition column first, so each date folder
+A write never touches earlier files.  Its rows count from the moment its log row appears, which
+is a single file, so a write stopped at any point changes nothing and can simply be run again.
+:func:`read_table` follows the log:
+
+* ``overwrite="all"`` hides everything written before (the default);
+* ``overwrite="partitions"`` hides only the dates present in the new data.
+
+Versions no longer shown stay on disk until their owner removes them, so readers that started
+earlier can finish.  Rows are repartitioned on the partition column first, so each date folder
 gets one file instead of one per task.
 """
 
 from __future__ import annotations
 
+import time
 import warnings
+from functools import reduce
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 FORMATS = ("csv", "parquet")
-OVERWRITE_MODES = {"all": "static", "partitions": "dynamic"}
+OVERWRITE_MODES = ("all", "partitions")
+LOG_SCHEMA = "version BIGINT, replaces_all BOOLEAN, partition_by STRING, partitions ARRAY<STRING>"
 
 # CSV options that round-trip any string exactly: no trimming, RFC 4180 quote escaping.
 CSV_OPTIONS = {
@@ -38,12 +48,31 @@ def check_format(fmt: str) -> str:
     return fmt
 
 
+def read_if_written(spark: SparkSession, path: str, schema: str) -> DataFrame | None:
+    """The Parquet table at ``path``, or None if nothing was written there; other faults are raised."""
+    try:
+        return spark.read.schema(schema).parquet(path)
+    except AnalysisException as fault:
+        if fault.getCondition() == "PATH_NOT_FOUND":
+            return None
+        raise
+
+
+def version_path(path: str, version: int) -> str:
+    return f"{path.rstrip('/')}/data/version={version}"
+
+
+def _partition_name(column: str) -> F.Column:
+    """A partition value as the log names it; NULL is the empty name."""
+    return F.coalesce(F.col(column).cast("string"), F.lit(""))
+
+
 def write_table(df: DataFrame, path: str, fmt: str = "csv", partition_by: str | None = "sale_date",
-                overwrite: str = "all", files_per_partition: int = 1, writer_tasks: int | None = None) -> None:
-    """Write a report, one folder per value of ``partition_by``.
+                overwrite: str = "all", files_per_partition: int = 1, writer_tasks: int | None = None) -> int:
+    """Write a report, one folder per value of ``partition_by``; returns the version's number.
 
     An unknown format or overwrite mode is rejected before anything is
-    touched.  A partition column that is not in the frame gives a flat
+    written.  A partition column that is not in the frame gives a flat
     write and a warning.
     """
     check_format(fmt)
@@ -53,32 +82,60 @@ def write_table(df: DataFrame, path: str, fmt: str = "csv", partition_by: str |
     if partition_by and part is None:
         warnings.warn(f"partition column {partition_by!r} is not in the data; writing unpartitioned",
                       stacklevel=2)
+    spark = df.sparkSession
+    log_path = f"{path.rstrip('/')}/log"
+    log = read_if_written(spark, log_path, LOG_SCHEMA)
+    newest = log.agg(F.max("version")).first()[0] if log is not None else None
+    version = max(time.time_ns(), (newest or 0) + 1)
+    schema = df.schema
     if part is not None:
         # an explicit task count: adaptive execution would otherwise coalesce
         # the small report into one task that opens every date folder in turn
-        tasks = writer_tasks or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+        tasks = writer_tasks or int(spark.conf.get("spark.sql.shuffle.partitions"))
         if files_per_partition > 1:
             spread = F.pmod(F.xxhash64(*[F.col(c) for c in df.columns if c != part]), F.lit(files_per_partition))
             df = df.repartition(tasks, F.col(part), spread)
         else:
             df = df.repartition(tasks, F.col(part))
-    writer = (df.write.mode("overwrite")
-              .option("partitionOverwriteMode", OVERWRITE_MODES[overwrite]))
-    if part is not None:
-        writer = writer.partitionBy(part)
+    writer = df.write.partitionBy(part) if part is not None else df.write
+    target = version_path(path, version)
     if fmt == "csv":
-        writer.options(**CSV_OPTIONS).csv(path)
+        writer.options(**CSV_OPTIONS).csv(target)
     else:
-        writer.parquet(path)
+        writer.parquet(target)
+    # Only partition values are read here, which Spark takes from the folder names.
+    names = F.collect_set(_partition_name(part)) if part is not None else F.array(F.lit(""))
+    written = _read_files(spark, [target], schema, fmt)
+    (written.agg(names.alias("partitions"))
+     .select(F.lit(version).cast("bigint").alias("version"),
+             F.lit(overwrite == "all" or part is None).alias("replaces_all"),
+             F.lit(part).cast("string").alias("partition_by"), "partitions")
+     .coalesce(1).write.mode("append").parquet(log_path))
+    return version
+
+
+def _read_files(spark: SparkSession, paths: list[str], schema: StructType | str, fmt: str) -> DataFrame:
+    reader = spark.read.schema(schema)
+    return reader.options(**CSV_OPTIONS).csv(paths) if fmt == "csv" else reader.parquet(*paths)
 
 
 def read_table(spark: SparkSession, path: str, schema: StructType | str, fmt: str = "parquet") -> DataFrame:
-    """Read a written report back with its report schema (partition column included)."""
+    """The current rows of a written report under its report schema (partition column included)."""
     check_format(fmt)
-    reader = spark.read.schema(schema)
-    if fmt == "csv":
-        return reader.options(**CSV_OPTIONS).csv(path)
-    return reader.parquet(path)
+    log = spark.read.schema(LOG_SCHEMA).parquet(f"{path.rstrip('/')}/log")
+    base = log.where("replaces_all").agg(F.max("version")).first()[0] or 0
+    log = log.where(F.col("version") >= base)
+    versions = [(r.version, r.partition_by) for r in log.select("version", "partition_by").collect()]
+    if len(versions) == 1:
+        return _read_files(spark, [version_path(path, versions[0][0])], schema, fmt)
+    newest = (log.select("version", F.explode("partitions").alias("_partition"))
+              .groupBy("_partition").agg(F.max("version").alias("_version")))
+    parts = []
+    for version, partition_by in versions:
+        rows = _read_files(spark, [version_path(path, version)], schema, fmt)
+        shown = newest.where(F.col("_version") == version).select("_partition")
+        parts.append(rows.join(shown, _partition_name(partition_by) == F.col("_partition"), "left_semi"))
+    return reduce(DataFrame.unionByName, parts)
 
 
 def read_date_range(spark: SparkSession, path: str, schema, start: str, end: str,
@@ -86,7 +143,7 @@ def read_date_range(spark: SparkSession, path: str, schema, start: str, end: str
     """Rows of a date-partitioned report with ``start <= date <= end`` (inclusive).
 
     The filter is on the partition column, so Spark prunes folders outside
-    the range before listing or reading any file (``PartitionFilters``).
+    the range before reading any file (``PartitionFilters``).
     """
     df = read_table(spark, path, schema, fmt)
     d = F.col(date_col)
@@ -94,14 +151,6 @@ def read_date_range(spark: SparkSession, path: str, schema, start: str, end: str
 
 
 def compact(spark: SparkSession, path: str, schema, fmt: str = "parquet",
-            partition_by: str = "sale_date") -> None:
-    """Rewrite a partitioned report so every partition folder holds one file.
-
-    The report is first copied to a reliable checkpoint (so the rewrite never
-    reads the files it replaces), then each partition folder present is
-    replaced by one file through a dynamic partition overwrite.
-    """
-    from tillroll.session import checkpoint_root
-    checkpoint_root(spark)
-    df = read_table(spark, path, schema, fmt).checkpoint(eager=True)
-    write_table(df, path, fmt, partition_by, overwrite="partitions")
+            partition_by: str = "sale_date") -> int:
+    """Rewrite a partitioned report as one version in which every date folder holds one file."""
+    return write_table(read_table(spark, path, schema, fmt), path, fmt, partition_by)

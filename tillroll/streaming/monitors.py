@@ -9,16 +9,15 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.utils import AnalysisException
 
 from tillroll.functions.dates import utc_date, utc_hour
 from tillroll.functions.money import WIDE_TOTAL_TYPE, final_metrics, merge_partials
 from tillroll.plans.landing import feed_stream
+from tillroll.sinks.quarantine import CLASSIFIED_SCHEMA
+from tillroll.sinks.reports import read_if_written
 from tillroll.sources.feed import classify_lines, decode_sales
 from tillroll.streaming.sinks import read_batch_parts, write_batch_part
 
-CLASSIFIED_SCHEMA = ("feed_file STRING, line_no INT, status STRING, reason STRING, value STRING, sale_id INT, "
-                     "customer_id INT, product_id INT, amount DECIMAL(10,2), sale_date DATE")
 LATENESS_SCHEMA = ("sale_date DATE, sum_amount DECIMAL(38,2), n_amounts BIGINT, n_sale_ids BIGINT, "
                    "late_lines BIGINT")
 PROGRESS_SCHEMA = "max_received_us BIGINT"
@@ -71,11 +70,9 @@ def lateness_stream(spark: SparkSession, landing_path: str, state_path: str, pro
     progress_schema = PROGRESS_SCHEMA + ", batch_id BIGINT"
 
     def apply(batch: DataFrame, batch_id: int) -> None:
-        try:
-            earlier = (spark.read.schema(progress_schema).parquet(progress_path)
-                       .where(F.col("batch_id") < batch_id).agg(F.max("max_received_us")).collect()[0][0])
-        except AnalysisException:
-            earlier = None  # no batch has finished yet
+        progress = read_if_written(spark, progress_path, progress_schema)  # None before the first batch
+        earlier = None if progress is None else (
+            progress.where(F.col("batch_id") < batch_id).agg(F.max("max_received_us")).first()[0])
         files = batch.groupBy("feed_file").agg(F.min("received_at").alias("received_at"))
         w = Window.orderBy("received_at", "feed_file").rowsBetween(Window.unboundedPreceding, -1)
         before = F.max("received_at").over(w)

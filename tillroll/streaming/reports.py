@@ -1,53 +1,55 @@
 """Daily reports kept current as sales files arrive.
 
-Both reports are streaming aggregations in update mode: Spark's state store
-holds the mergeable partials of every group, so a file carrying sale dates
-a year old still updates the right rows.  Each micro-batch upserts the
-updated groups into the report folder (:class:`ReportUpsert`).
+Both are streaming aggregations in update mode: Spark's state store holds the mergeable partials
+of every group, so a file carrying sale dates a year old still updates the right rows.  Lines are
+summed per id and date before anything else, so a busy customer is one state row per date, and
+names are attached when the report is read.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from tillroll import UNIDENTIFIED
 from tillroll.functions.money import final_metrics, partial_metrics
-from tillroll.operators.enrich import name_lookup
-from tillroll.plans.daily_job import (CUSTOMER_COLUMNS, CUSTOMER_SUMMARY_SCHEMA, PRODUCT_BALANCE_SCHEMA,
-                                      PRODUCT_COLUMNS)
+from tillroll.operators.reports import customer_summary_from_partials
 from tillroll.plans.landing import feed_stream
 from tillroll.sources.feed import decode_sales
-from tillroll.streaming.sinks import ReportUpsert
+from tillroll.streaming.sinks import append_groups, latest_groups
 
+PARTIALS_SCHEMA = "sale_date DATE, sum_amount DECIMAL(38,2), n_amounts BIGINT, n_sale_ids BIGINT"
 
-def _start(agg: DataFrame, sink, checkpoint_path: str, available_now: bool):
-    writer = (agg.writeStream.outputMode("update").foreachBatch(sink)
+
+def _daily_stream(spark: SparkSession, id_column: str, landing_path: str, state_path: str, checkpoint_path: str,
+                  max_files_per_trigger: int | None, available_now: bool):
+    sales = decode_sales(feed_stream(spark, landing_path, max_files_per_trigger))
+    writer = (sales.groupBy(id_column, "sale_date").agg(*partial_metrics())
+              .writeStream.outputMode("update").foreachBatch(append_groups(state_path))
               .option("checkpointLocation", checkpoint_path))
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
     return writer.start()
 
 
-def product_balance_stream(spark: SparkSession, landing_path: str, report_path: str, checkpoint_path: str,
+def product_balance_stream(spark: SparkSession, landing_path: str, state_path: str, checkpoint_path: str,
                            max_files_per_trigger: int | None = 100, available_now: bool = True):
     """Start the streaming product balance; returns the query."""
-    sales = decode_sales(feed_stream(spark, landing_path, max_files_per_trigger))
-    agg = (sales.groupBy("product_id", "sale_date").agg(*partial_metrics())
-           .select("product_id", "sale_date", *final_metrics()))
-    sink = ReportUpsert(report_path, PRODUCT_BALANCE_SCHEMA, ["product_id", "sale_date"], PRODUCT_COLUMNS)
-    return _start(agg, sink, checkpoint_path, available_now)
+    return _daily_stream(spark, "product_id", landing_path, state_path, checkpoint_path,
+                         max_files_per_trigger, available_now)
 
 
-def customer_summary_stream(spark: SparkSession, landing_path: str, register: DataFrame, report_path: str,
-                            checkpoint_path: str, max_files_per_trigger: int | None = 100,
-                            available_now: bool = True):
-    """Start the streaming customer summary, enriched from a static register."""
-    sales = decode_sales(feed_stream(spark, landing_path, max_files_per_trigger))
-    lookup = name_lookup(register).withColumnRenamed("customer_id", "_rid")
-    named = (sales.join(lookup, sales["customer_id"] == lookup["_rid"], "left")
-             .select("sale_id", "customer_id", "amount", "sale_date",
-                     F.coalesce(F.col("name"), F.lit(UNIDENTIFIED)).alias("name")))
-    agg = (named.groupBy("customer_id", "name", "sale_date").agg(*partial_metrics())
-           .select("customer_id", "name", "sale_date", *final_metrics()))
-    sink = ReportUpsert(report_path, CUSTOMER_SUMMARY_SCHEMA, ["customer_id", "name", "sale_date"], CUSTOMER_COLUMNS)
-    return _start(agg, sink, checkpoint_path, available_now)
+def read_product_balance(spark: SparkSession, state_path: str) -> DataFrame:
+    """The product balance over every batch finished so far."""
+    daily = latest_groups(spark, state_path, "product_id INT, " + PARTIALS_SCHEMA, ["product_id", "sale_date"])
+    return daily.select("product_id", "sale_date", *final_metrics())
+
+
+def customer_summary_stream(spark: SparkSession, landing_path: str, state_path: str, checkpoint_path: str,
+                            max_files_per_trigger: int | None = 100, available_now: bool = True):
+    """Start the streaming customer summary; returns the query."""
+    return _daily_stream(spark, "customer_id", landing_path, state_path, checkpoint_path,
+                         max_files_per_trigger, available_now)
+
+
+def read_customer_summary(spark: SparkSession, state_path: str, register: DataFrame) -> DataFrame:
+    """The customer summary over every batch finished so far, named from ``register``."""
+    daily = latest_groups(spark, state_path, "customer_id INT, " + PARTIALS_SCHEMA, ["customer_id", "sale_date"])
+    return customer_summary_from_partials(daily, register)

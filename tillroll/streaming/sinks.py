@@ -1,67 +1,32 @@
-"""Idempotent micro-batch writers for ``foreachBatch``."""
+"""Micro-batch writers for ``foreachBatch`` that a replay leaves unharmed."""
 
 from __future__ import annotations
 
-from functools import reduce
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.utils import AnalysisException
 
-from tillroll.session import checkpoint_root
-from tillroll.sinks.reports import read_table, write_table
 
-MAX_DATES_PER_BATCH = 200_000
+def append_groups(path: str) -> Callable[[DataFrame, int], None]:
+    """A batch writer that adds the new values of updated groups to ``path``.
 
-
-def try_read(spark: SparkSession, path: str, schema) -> DataFrame | None:
-    try:
-        df = read_table(spark, path, schema)
-        df.limit(1).collect()
-        return df
-    except AnalysisException:
-        return None
-
-
-def null_safe_match(left: DataFrame, right: DataFrame, keys) -> F.Column:
-    return reduce(lambda a, b: a & b, [left[k].eqNullSafe(right[k]) for k in keys])
-
-
-class ReportUpsert:
-    """Replace the rows of updated groups in a date-partitioned report.
-
-    A streaming aggregation in update mode hands each batch the new full
-    values of the groups it touched.  Rows of those groups replace the
-    stored ones; only the date folders holding updated groups are
-    rewritten.  Writing full values (not increments) makes a replayed batch
-    harmless.
+    A streaming aggregation in update mode hands each batch the full new values of the groups it
+    touched.  They are only ever added, under ``batch_id=<id>``; :func:`latest_groups` shows the
+    newest of each group.  A replayed batch adds the same values again, which changes nothing, and
+    a stop at any point loses nothing.
     """
+    def write(updates: DataFrame, batch_id: int) -> None:
+        updates.write.mode("append").parquet(f"{path.rstrip('/')}/batch_id={batch_id}")
+    return write
 
-    def __init__(self, path: str, schema: str, keys, columns, date_col: str = "sale_date"):
-        self.path, self.schema, self.keys, self.columns, self.date_col = path, schema, list(keys), list(columns), date_col
 
-    def __call__(self, updates: DataFrame, batch_id: int) -> None:
-        spark = updates.sparkSession
-        checkpoint_root(spark)
-        updates = updates.select(*self.columns).checkpoint(eager=True)
-        dates = [r[0] for r in updates.select(self.date_col).distinct().limit(MAX_DATES_PER_BATCH + 1).collect()]
-        if not dates:
-            return
-        if len(dates) > MAX_DATES_PER_BATCH:
-            raise ValueError("a micro-batch touches too many dates; lower maxFilesPerTrigger")
-        current = try_read(spark, self.path, self.schema)
-        if current is None:
-            merged = updates
-        else:
-            d = F.col(self.date_col)
-            known = [x for x in dates if x is not None]
-            in_dates = d.isin(known) if known else F.lit(False)
-            if None in dates:
-                in_dates = in_dates | d.isNull()
-            stored = current.select(*self.columns).where(in_dates)
-            kept = stored.join(updates, null_safe_match(stored, updates, self.keys), "left_anti")
-            merged = kept.unionByName(updates).checkpoint(eager=True)
-        write_table(merged, self.path, "parquet", self.date_col, overwrite="partitions")
+def latest_groups(spark: SparkSession, path: str, schema: str, keys: Sequence[str]) -> DataFrame:
+    """The newest values of every group written by :func:`append_groups`; NULL keys are groups too."""
+    rows = spark.read.schema(schema + ", batch_id BIGINT").parquet(path)
+    values = [c for c in rows.columns if c not in keys and c != "batch_id"]
+    newest = F.max_by(F.struct(*values), "batch_id").alias("newest")
+    return rows.groupBy(*keys).agg(newest).select(*keys, "newest.*")
 
 
 def write_batch_part(df: DataFrame, table_path: str, batch_id: int) -> None:
