@@ -29,7 +29,8 @@ STACKED_COLUMNS = ["report", "customer_id", "name", "product_id", "sale_date",
 
 
 def write_reports(sales: DataFrame, register: DataFrame, customer_out: str, product_out: str, fmt: str = "csv",
-                  partition_by: str = "sale_date", overwrite: str = "all", label_unmatched: bool = True) -> None:
+                  partition_by: str | None = "sale_date", overwrite: str = "all",
+                  label_unmatched: bool = True) -> None:
     """Build both daily reports from decoded sales and write them."""
     check_format(fmt)
     write_table(customer_daily_summary(sales, register, label_unmatched), customer_out, fmt, partition_by, overwrite)

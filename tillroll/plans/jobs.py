@@ -205,7 +205,8 @@ def report_reconciliation(spark, tables_dir) -> DataFrame:
     from tillroll.plans.daily_job import reconcile_written, write_reports
     t, out = _t(spark, tables_dir), _scratch(spark, "reports")
     customer, product = f"{out}/customer_summary", f"{out}/product_balance"
-    write_reports(t.sales(), t.register(), customer, product, "parquet")
+    # Every date is read back, so date folders would only add files.
+    write_reports(t.sales(), t.register(), customer, product, "parquet", partition_by=None)
     return reconcile_written(spark, t.sales(), customer, product, f"{out}/reconciliation", "parquet")
 
 
