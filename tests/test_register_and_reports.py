@@ -114,19 +114,19 @@ def test_average_rounds_half_up_twice(spark):
     assert got.avg_ticket == Decimal("0.01") and got.total_amount == Decimal("50.00")
 
 
-def test_published_examples(spark):
-    # two small report examples (names invented for the test)
-    reg = spark.createDataFrame([(1, "João Silva")], "customer_id int, name string")
-    d1, d2 = dt.date(2026, 7, 1), dt.date(2026, 7, 2)
-    sales = spark.createDataFrame([(1, 1, 10001, Decimal("150.00"), d1), (2, 1, 10002, Decimal("50.00"), d1),
-                                   (3, 999, 10001, Decimal("100.00"), d2)], SALES_SCHEMA)
-    got = {tuple(r) for r in reports.customer_daily_summary(sales, reg).collect()}
-    assert got == {(1, "João Silva", d1, Decimal("200.00"), 2, Decimal("100.00")),
-                   (999, UNIDENTIFIED, d2, Decimal("100.00"), 1, Decimal("100.00"))}
-    sales2 = spark.createDataFrame([(1, 1, 10001, Decimal("100.00"), d1), (2, 2, 10001, Decimal("50.00"), d1)],
-                                   SALES_SCHEMA)
-    assert [tuple(r) for r in reports.product_daily_balance(sales2).collect()] == [
-        (10001, d1, Decimal("150.00"), 2, Decimal("75.00"))]
+def test_small_reports(spark):
+    # names and sales made up for the test
+    reg = spark.createDataFrame([(4, "Inês Prado")], "customer_id int, name string")
+    d1, d2 = dt.date(2025, 3, 1), dt.date(2025, 3, 2)
+    sales = spark.createDataFrame([(1, 4, 20417, Decimal("173.50"), d1), (2, 4, 20418, Decimal("27.25"), d1),
+                                   (3, 812, 20417, Decimal("88.00"), d2), (4, 812, 20417, Decimal("12.01"), d2)],
+                                  SALES_SCHEMA)
+    assert {tuple(r) for r in reports.customer_daily_summary(sales, reg).collect()} == {
+        (4, "Inês Prado", d1, Decimal("200.75"), 2, Decimal("100.38")),
+        (812, UNIDENTIFIED, d2, Decimal("100.01"), 2, Decimal("50.01"))}
+    assert {tuple(r) for r in reports.product_daily_balance(sales).collect()} == {
+        (20417, d1, Decimal("173.50"), 1, Decimal("173.50")), (20418, d1, Decimal("27.25"), 1, Decimal("27.25")),
+        (20417, d2, Decimal("100.01"), 2, Decimal("50.01"))}
 
 
 def test_register_current_and_history(spark):

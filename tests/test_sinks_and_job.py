@@ -13,11 +13,11 @@ from tillroll.sinks.reports import compact, read_date_range, read_table, write_t
 from tillroll.sources.feed import decode_sales, read_feed_files
 
 SCHEMA = "customer_id int, name string, sale_date date, total_amount decimal(21,2), sale_count bigint, avg_ticket decimal(11,2)"
-D1, D2 = dt.date(2026, 7, 1), dt.date(2026, 7, 2)
+D1, D2 = dt.date(2025, 3, 1), dt.date(2025, 3, 2)
 # Report rows made up for the test, with names that stress CSV quoting.
-ROWS = [(1, "João Silva", D1, Decimal("200.00"), 2, Decimal("100.00")),
+ROWS = [(4, "Inês Prado", D1, Decimal("201.00"), 2, Decimal("100.50")),
         (2, ' "Quoted", name ', D1, Decimal("1.00"), 1, Decimal("1.00")),
-        (999, UNIDENTIFIED, D2, Decimal("100.00"), 1, Decimal("100.00")),
+        (812, UNIDENTIFIED, D2, Decimal("88.00"), 1, Decimal("88.00")),
         (3, "é decomposed" + "x" * 300, None, Decimal("5.00"), 1, Decimal("5.00"))]
 
 
@@ -42,13 +42,13 @@ def test_partitioned_write_round_trip(spark, tmp_path, fmt):
     write_table(df, out, fmt)
     write_table(df, out, fmt)
     last = newest(out)
-    assert folders(last) == ["sale_date=2026-07-01", "sale_date=2026-07-02", "sale_date=__HIVE_DEFAULT_PARTITION__"]
+    assert folders(last) == ["sale_date=2025-03-01", "sale_date=2025-03-02", "sale_date=__HIVE_DEFAULT_PARTITION__"]
     for d in folders(last):
         assert len(data_files(os.path.join(last, d))) == 1
     back = read_table(spark, out, SCHEMA, fmt).select(*df.columns)
     assert sorted(map(tuple, back.collect()), key=str) == sorted(ROWS, key=str)
     if fmt == "csv":
-        day = os.path.join(last, "sale_date=2026-07-02")
+        day = os.path.join(last, "sale_date=2025-03-02")
         first = os.path.join(day, data_files(day)[0])
         assert open(first, encoding="utf-8").readline().startswith("customer_id,name")
 
@@ -56,7 +56,7 @@ def test_partitioned_write_round_trip(spark, tmp_path, fmt):
 def test_overwrite_modes(spark, tmp_path):
     df = spark.createDataFrame(ROWS, SCHEMA)
     only_d1 = spark.createDataFrame([(5, "New", D1, Decimal("9.00"), 1, Decimal("9.00"))], SCHEMA)
-    for mode, kept in (("all", []), ("partitions", [(999, D2), (3, None)])):
+    for mode, kept in (("all", []), ("partitions", [(812, D2), (3, None)])):
         out = str(tmp_path / mode)
         write_table(df, out, "parquet")
         spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic" if mode == "all" else "static")
@@ -109,17 +109,17 @@ def test_bad_format_and_partition(spark, tmp_path):
 def test_date_range_read_prunes(spark, tmp_path):
     out = str(tmp_path / "rng")
     write_table(spark.createDataFrame(ROWS, SCHEMA), out, "parquet")
-    df = read_date_range(spark, out, SCHEMA, "2026-07-02", "2026-07-31")
-    assert [r.customer_id for r in df.collect()] == [999]
+    df = read_date_range(spark, out, SCHEMA, "2025-03-02", "2025-03-31")
+    assert [r.customer_id for r in df.collect()] == [812]
     plan = df._jdf.queryExecution().executedPlan().toString()
-    assert "PartitionFilters" in plan and "2026-07-02" in plan
+    assert "PartitionFilters" in plan and "2025-03-02" in plan
 
 
 def test_compaction_leaves_one_file_per_date(spark, tmp_path):
     rows = [(i, f"n{i}", D1 if i % 2 else D2, Decimal("1.00"), 1, Decimal("1.00")) for i in range(200)]
     out = str(tmp_path / "frag")
     write_table(spark.createDataFrame(rows, SCHEMA), out, "parquet", files_per_partition=8)
-    assert len(data_files(os.path.join(newest(out), "sale_date=2026-07-01"))) > 1
+    assert len(data_files(os.path.join(newest(out), "sale_date=2025-03-01"))) > 1
     compact(spark, out, SCHEMA)
     for d in folders(newest(out)):
         assert len(data_files(os.path.join(newest(out), d))) == 1
@@ -135,12 +135,12 @@ def write_inputs(tmp_path):
     reg = tmp_path / "register"
     reg.mkdir()
     # invented register and sales files
-    (reg / "register_20221231_000.csv").write_text("a,b,c\r\n1,João Silva,1990-01-01\r\n", encoding="utf-8")
+    (reg / "register_20221231_000.csv").write_text("a,b,c\r\n4,Inês Prado,1990-01-01\r\n", encoding="utf-8")
     sales = tmp_path / "sales"
     sales.mkdir()
-    (sales / "pos0001_20260701_1.txt").write_text(
-        "0000100001100010001500020260701\r\n0000200001100020000500020260701\r\n", encoding="utf-8")
-    (sales / "pos0001_20260702_1.txt").write_text("0000300999100010001000020260702\n", encoding="utf-8")
+    (sales / "pos0001_20250301_1.txt").write_text(
+        "0000100004204170001735020250301\r\n0000200004204180000275020250301\r\n", encoding="utf-8")
+    (sales / "pos0001_20250302_1.txt").write_text("0000300812204170000880020250302\n", encoding="utf-8")
     return str(reg), str(sales)
 
 
@@ -151,11 +151,11 @@ def test_daily_job_end_to_end(spark, tmp_path, fmt):
     daily_job.run(spark, reg, sales, cust, prod, fmt=fmt, reconciliation_out=str(tmp_path / "recon"))
     got = {tuple(r) for r in daily_job.read_reports(spark, cust, prod, fmt).collect()}
     assert got == {
-        ("customer_summary", 1, "João Silva", None, D1, Decimal("200.00"), 2, Decimal("100.00")),
-        ("customer_summary", 999, UNIDENTIFIED, None, D2, Decimal("100.00"), 1, Decimal("100.00")),
-        ("product_balance", None, None, 10001, D1, Decimal("150.00"), 1, Decimal("150.00")),
-        ("product_balance", None, None, 10002, D1, Decimal("50.00"), 1, Decimal("50.00")),
-        ("product_balance", None, None, 10001, D2, Decimal("100.00"), 1, Decimal("100.00")),
+        ("customer_summary", 4, "Inês Prado", None, D1, Decimal("201.00"), 2, Decimal("100.50")),
+        ("customer_summary", 812, UNIDENTIFIED, None, D2, Decimal("88.00"), 1, Decimal("88.00")),
+        ("product_balance", None, None, 20417, D1, Decimal("173.50"), 1, Decimal("173.50")),
+        ("product_balance", None, None, 20418, D1, Decimal("27.50"), 1, Decimal("27.50")),
+        ("product_balance", None, None, 20417, D2, Decimal("88.00"), 1, Decimal("88.00")),
     }
     recon = read_table(spark, str(tmp_path / "recon"), RECONCILIATION).collect()
     assert all(r.customer_matches and r.product_matches for r in recon) and len(recon) == 2
@@ -177,7 +177,7 @@ def test_reconciliation_flags_a_damaged_date(spark, tmp_path):
     cust, prod = str(tmp_path / "cust"), str(tmp_path / "prod")
     daily_job.run(spark, reg, sales_path, cust, prod, fmt="parquet")
     damaged = (read_table(spark, prod, daily_job.PRODUCT_BALANCE_SCHEMA)
-               .where("sale_date = date'2026-07-01' and product_id = 10001"))
+               .where("sale_date = date'2025-03-01' and product_id = 20417"))
     write_table(damaged, prod, "parquet", overwrite="partitions")
     sales = decode_sales(read_feed_files(spark, sales_path))
     checked = daily_job.reconcile_written(spark, sales, cust, prod, str(tmp_path / "recon"), "parquet")
@@ -206,4 +206,4 @@ def test_command_line_daily(spark, tmp_path):
           "--format", "parquet", "--narrow-labels"])
     rows = {tuple(r) for r in daily_job.read_reports(spark, cust, prod, "parquet")
             .where("report = 'customer_summary'").select("customer_id", "name").collect()}
-    assert rows == {(1, "João Silva"), (999, None)}
+    assert rows == {(4, "Inês Prado"), (812, None)}
