@@ -105,6 +105,13 @@ def test_near_duplicates(docs, rows, size):
         d: (len(sets[d]), component[d], component[d] == d) for d in sets}
 
 
+def test_one_document_links_many_that_are_not_alike(spark):
+    shared = " ".join(f"s{i}" for i in range(104))
+    texts = [shared if doc == 700 else f"{shared} " + " ".join(f"d{doc}w{i}" for i in range(20)) for doc in range(1000)]
+    found = near_duplicates.near_duplicates(spark.createDataFrame([*enumerate(texts)], "doc_id long, text string"))
+    assert {r.component_id for r in found.collect()} == {0}
+
+
 def test_mix_reaches_its_targets(docs, rows):
     found = by_id(mixing.mix_sources(docs))
     again = by_id(mixing.mix_sources(docs.repartition(5)))

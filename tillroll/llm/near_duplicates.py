@@ -4,7 +4,8 @@ One hash per shingle fills all bins of a document's signature; empty bins borrow
 (optimal densification).  Documents that agree on all bins of a band share a bucket.  A bucket
 proposes only links to one centre, so candidates grow with its members and not with their square.
 Candidates are confirmed on full shingle sets.  Members that stay apart from their bucket's centre
-are tried again with other centres, until a round finds no further link.
+are tried again with other centres, until a round finds no further link.  Documents whose buckets
+then still hold several components are compared exactly, by their rarest shingles.
 """
 
 from __future__ import annotations
@@ -23,6 +24,8 @@ from tillroll.session import checkpoint_root
 
 #: Centres that a bucket draws in every attempt after the first.
 CENTRES = 16
+#: Cells in which shingles are counted to tell rare from common ones.
+CELLS = 1 << 18
 
 
 def shingle_sets(texts: pa.Array, words: int) -> Iterator[np.ndarray]:
@@ -135,6 +138,59 @@ def _candidates(groups: DataFrame, attempt: int, percent: int) -> DataFrame:
             .select(F.least("id", "centre.id").alias("a"), F.greatest("id", "centre.id").alias("b")).distinct())
 
 
+def _rare_first(batches: Iterator[pa.RecordBatch], counts: np.ndarray, percent: int) -> Iterator[pa.RecordBatch]:
+    """The rarest shingles of each set, as many as any set linked to it must meet at least once.
+
+    ``longest`` is the size of the largest set that can still be linked if this shingle is the
+    first that both share.
+    """
+    for batch in batches:
+        rows, shingles, longest = [], [np.zeros(0, dtype=np.int64)], [np.zeros(0, dtype=np.int64)]
+        offsets, flat = batch.column(3).offsets.to_numpy(), batch.column(3).values.to_numpy()
+        for i, j in zip(offsets[:-1], offsets[1:]):
+            own, n = flat[i:j], int(j - i)
+            kept = n + 1 + -n * percent // 100
+            order = np.lexsort((own, counts[own & (CELLS - 1)]))[:kept]
+            rows.append(len(order))
+            shingles.append(own[order])
+            longest.append(((100 + percent) * (n - np.arange(len(order))) - percent * n) // max(percent, 1))
+        row = pa.array(np.repeat(np.arange(len(rows)), rows))
+        yield pa.RecordBatch.from_arrays(
+            [*(batch.column(k).take(row) for k in range(3)), pa.array(np.repeat(np.diff(offsets), rows).astype(np.int64)),
+             pa.array(np.concatenate(shingles)), pa.array(np.concatenate(longest))],
+            ["id", "component", "size", "n", "shingle", "longest"])
+
+
+def _remaining(groups: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """All pairs (a, b) of different components that can be linked, among buckets with several components.
+
+    Shingles are ordered from rare to common.  The first one that two linked sets share stands early
+    in both, and in the smaller set so early that few sets qualify.  Of each shingle's largest
+    component no two members are paired.
+    """
+    mixed = groups.groupBy("key").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low <> high")
+    members = groups.join(mixed.select("key"), "key", "left_semi").select("id", "component", "size").distinct().checkpoint()
+    own = sets.join(broadcast_if_small(members), "id").select("id", "component", "size", "shingles").checkpoint()
+    counted = (own.select(F.explode("shingles").alias("shingle"))
+               .groupBy(F.col("shingle").bitwiseAND(F.lit(CELLS - 1)).alias("cell")).agg(F.count("*").alias("n")).toArrow())
+    counts = np.zeros(CELLS, dtype=np.int32)
+    counts[counted["cell"].to_numpy()] = counted["n"].to_numpy()
+    rare = own.mapInArrow(lambda batches: _rare_first(batches, counts, percent),
+                          "id long, component long, size long, n long, shingle long, longest long").checkpoint()
+    met = (rare.groupBy("shingle").agg(F.min("component").alias("low"), F.max("component").alias("high"),
+                                       F.max(F.struct("size", "component")).alias("most"))
+           .where("low <> high").select("shingle", F.col("most.component").alias("largest")).checkpoint())
+    rare = (rare.join(broadcast_if_small(met), "shingle")
+            .select("id", "component", "n", "shingle", "longest", (F.col("component") == F.col("largest")).alias("inside"))
+            .checkpoint())
+    small, large = rare.where("longest >= n").alias("s"), rare.alias("l")
+    fits = F.expr("s.shingle = l.shingle and s.component <> l.component and (s.n, s.id) < (l.n, l.id) "
+                  "and l.n <= s.longest and s.n <= l.longest")
+    pair = F.expr("least(s.id, l.id)").alias("a"), F.expr("greatest(s.id, l.id)").alias("b")
+    return (small.where("not inside").join(large, fits).select(*pair)
+            .union(small.where("inside").join(large.where("not inside"), fits).select(*pair)).distinct())
+
+
 def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", words: int = 5,
                     percent: int = 80, bands: int = 30, rows: int = 5) -> DataFrame:
     """One row per document: id, ``n_shingles``, ``component_id`` and ``kept``.
@@ -169,17 +225,24 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
         pairs = (pairs if tried is None else pairs.join(tried, ["a", "b"], "left_anti")).checkpoint()
         if pairs.isEmpty():
             break
+        tried = pairs if tried is None else tried.union(pairs)
         found = _confirmed(pairs, sets, percent).checkpoint()
         if found.isEmpty():
             break
         links = found if links is None else links.union(found)
-        tried = pairs if tried is None else tried.union(pairs)
         components = connected_components(links)
         sizes = components.groupBy("component").agg(F.count("*").alias("size"))
         sized = broadcast_if_small(components.join(sizes, "component").checkpoint())
         groups = (buckets.join(sized, buckets["id"] == sized["node"], "left")
                   .select("id", "key", "n_shingles", F.coalesce("component", "id").alias("component"), F.coalesce("size", F.lit(1)).alias("size")))
         attempt += 1
+    pairs = _remaining(groups, sets, percent)
+    pairs = (pairs if tried is None else pairs.join(tried, ["a", "b"], "left_anti")).checkpoint()
+    if not pairs.isEmpty():
+        found = _confirmed(pairs, sets, percent).checkpoint()
+        if not found.isEmpty():
+            links = found if links is None else links.union(found)
+            components = connected_components(links)
 
     named = classes.withColumn("component_id", F.col("id"))
     if links is not None:
