@@ -127,6 +127,13 @@ def test_mix_reaches_its_targets(docs, rows):
         assert target <= 3 * size + 1e-6 and taken == pytest.approx(target, rel=0.02, abs=30)
 
 
+def test_small_sources_reach_their_targets_beside_large_ones(spark):
+    large = spark.range(40).select("id", F.lit("large").alias("source"), F.repeat(F.lit("a "), 1_000_000).alias("text"))
+    small = spark.range(100, 160).select("id", F.concat(F.lit("small"), F.col("id") % 20).alias("source"), F.lit("b " * 11).alias("text"))
+    found = mixing.mix_sources(large.union(small), id_col="id").where("id >= 100").collect()
+    assert len(found) == 60 and all((r.taken, r.copies) == (33, 3) for r in found)
+
+
 def test_scores_are_probabilities(docs, rows):
     found = by_id(ppm.score_documents(docs, F.col("doc_id") % 5 == 2))
     lowered = {doc: words("".join(c.lower() if c.isascii() else c for c in text or "")) + [None] for doc, text, *_ in rows}

@@ -1,10 +1,8 @@
-"""Mixing sources to target weights with a low-discrepancy schedule of equal-sized blocks.
+"""Mixing sources to target weights.
 
-The mix is a sequence of slots, each filled with one block of words.  Slot ``i`` gets the point
-``i * golden ratio mod 1``; the source whose share of the cumulative weights holds that point fills
-the slot.  So every stretch of the mix has nearly the target proportions.  Each source lays its
-documents in shuffled order, cuts them into blocks and serves them in turn, starting again when
-they run out.
+Each source lays its documents in shuffled order and serves their words in turn, starting again when
+they run out, until it has given exactly its target.  So a source of any size reaches its target in
+a corpus of any size.
 """
 
 from __future__ import annotations
@@ -16,13 +14,7 @@ from pyspark.sql import functions as F
 from tillroll.llm.sizes import broadcast_if_small
 from tillroll.session import checkpoint_root
 
-GOLDEN = 2654435769
-POINTS = 1 << 32
-CELLS = 1 << 12
 SHUFFLE_BUCKETS = 1 << 12
-SLOT_RUN = 1 << 16
-MAX_BLOCK_WORDS = 4096
-MIN_SLOTS = 200_000
 
 
 def _before(rows: DataFrame, group: str, bucket: Column, order: list, value: Column, name: str) -> DataFrame:
@@ -65,30 +57,13 @@ def source_targets(sizes: DataFrame, weights: tuple[int, ...] = (1, 2, 3), max_r
     return table.select("source", "source_no", "source_size", target.cast("double").alias("target"))
 
 
-def schedule(targets: DataFrame, total: int, block_words: int) -> DataFrame:
-    """(source_no, slot, turn): the source of every slot and how many slots it filled before."""
-    upto = W.orderBy("source_no").rowsBetween(W.unboundedPreceding, 0)
-    point = lambda words: F.round(words / total * POINTS).cast("long")
-    bounds = (targets.withColumn("high", point(F.sum("target").over(upto)))
-              .withColumn("low", F.coalesce(F.lag("high").over(W.orderBy("source_no")), F.lit(0)))
-              .where("high > low")
-              .select("source_no", "low", "high",
-                      F.explode(F.sequence((F.col("low") * CELLS / POINTS).cast("long"),
-                                           ((F.col("high") - 1) * CELLS / POINTS).cast("long"))).alias("cell")))
-    slots = (targets.sparkSession.range(-(-total // block_words)).withColumnRenamed("id", "slot")
-             .withColumn("point", F.col("slot") % (1 << 31) * GOLDEN % POINTS)
-             .withColumn("cell", (F.col("point") * CELLS / POINTS).cast("long")))
-    filled = slots.join(bounds, "cell").where("point >= low and point < high").select("source_no", "slot")
-    return _before(filled, "source_no", F.floor(F.col("slot") / SLOT_RUN), ["slot"], F.lit(1), "turn")
-
-
 def mix_sources(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", source_col: str = "source",
                 weights: tuple[int, ...] = (1, 2, 3), max_repeats: int = 3, seed: int = 0) -> DataFrame:
     """One row per document: id, size, source_size, target, ``taken`` and ``copies``.
 
     ``size`` counts words.  ``taken`` is how many words the mix takes from the document, repeats
-    counted, at most ``max_repeats`` times its size.  ``copies`` is how often the block with its
-    first word is served: the number of copies for a mix of whole documents.  Null and blank texts
+    counted, at most ``max_repeats`` times its size.  ``copies`` is how often its first word is
+    served: the number of copies for a mix of whole documents.  Null and blank texts
     have size 0 and are never taken; a null source is a source of its own.  Rows that repeat an id
     are documents of their own.  The same rows and seed give the same mix in any partitioning.
     """
@@ -98,29 +73,19 @@ def mix_sources(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
         F.coalesce(F.regexp_count(F.col(text_col), F.lit(r"[^\x20\x09-\x0D]+")), F.lit(0)).cast("long").alias("size"),
     ).checkpoint()
     targets = source_targets(sized, weights, max_repeats).checkpoint()
-    total = sized.agg(F.coalesce(F.sum("size"), F.lit(0))).first()[0]
-    block = max(1, min(MAX_BLOCK_WORDS, total // MIN_SLOTS))
-
     shares = broadcast_if_small(targets)
     key = F.xxhash64("id", F.lit(seed))
     placed = (sized.join(shares, sized["source"].eqNullSafe(shares["source"]))
               .select("id", "size", "source_no", "source_size", "target", key.alias("key")))
     placed = _before(placed, "source_no", F.pmod("key", F.lit(SHUFFLE_BUCKETS)), ["key", "id", "size"],
-                     F.col("size"), "start").checkpoint()
-    first, last = F.floor(F.col("start") / block), F.floor((F.col("start") + F.col("size") - 1) / block)
-    pieces = (placed.where("size > 0").withColumn("block", F.explode(F.sequence(first, last)))
-              .withColumn("words", F.least(F.col("start") + F.col("size"), (F.col("block") + 1) * block)
-                          - F.greatest(F.col("start"), F.col("block") * block)))
-    blocks = F.ceil(F.col("source_size") / block)
-    served = (schedule(targets, total, block).join(shares, "source_no")
-              .where(F.col("turn") < blocks * max_repeats)
-              .groupBy("source_no", (F.col("turn") % blocks).alias("block")).agg(F.count("*").alias("times")))
-    taken = (pieces.join(served, ["source_no", "block"]).groupBy("source_no", "start")
-             .agg(F.sum(F.col("words") * F.col("times")).alias("taken"),
-                  F.max(F.when(F.col("block") == first, F.col("times"))).alias("copies")))
-    full = placed.join(taken, ["source_no", "start"], "left")
-    amount = lambda name: F.when(F.col("size") > 0, F.coalesce(name, F.lit(0))).otherwise(0).cast("long").alias(name)
-    return full.select(F.col("id").alias(id_col), "size", "source_size", "target", amount("taken"), amount("copies"))
+                     F.col("size"), "start")
+    wanted, whole = F.round("target").cast("long"), F.greatest("source_size", F.lit(1))
+    rounds, rest = F.floor(wanted / whole), wanted % whole
+    begun = F.greatest(F.least(F.col("start") + F.col("size"), rest) - F.col("start"), F.lit(0))
+    amount = lambda value: F.when(F.col("size") > 0, value).otherwise(0).cast("long")
+    return placed.select(F.col("id").alias(id_col), "size", "source_size", "target",
+                         amount(rounds * F.col("size") + begun).alias("taken"),
+                         amount(rounds + (F.col("start") < rest).cast("long")).alias("copies"))
 
 
 def mixed_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", source_col: str = "source",
