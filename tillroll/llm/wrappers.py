@@ -31,6 +31,7 @@ _HIDDEN_NAMES = re.compile(
     r"breadcrumbs?|side-?bar|comments?|replies|disqus|share|social|related|newsletter|subscribe|footer|masthead|widget)(?:$|[\s_-])", re.I)
 _ENDS_PARAGRAPH = frozenset("address article aside blockquote div dl fieldset footer form h1 h2 h3 h4 h5 h6 header hr main "
                             "nav ol p pre section table ul".split())
+_ARTICLES = ("article", "main")
 
 
 class Node:
@@ -186,40 +187,41 @@ def induce_slot(pages: list[Node]) -> tuple[str, ...] | None:
     return votes.most_common(1)[0][0] if votes else None
 
 
-def _follow(node: Node, path: tuple[str, ...]) -> list[Node]:
-    """The elements along a path of labels; none if the page lacks one of them."""
-    found = []
+def _follow(page: Node, path: tuple[str, ...]) -> list[Node]:
+    """All elements at the end of a path of labels, or at its first article (or main) element, in page order."""
+    found = [page]
     for label in path:
-        node = next((i for i in node.items if isinstance(i, Node) and i.label == label), None)
-        if node is None:
-            return []
-        found.append(node)
+        found = [i for node in found for i in node.items if isinstance(i, Node) and i.label == label]
+        if found and found[0].tag in _ARTICLES:
+            break
     return found
 
 
-def _named(node: Node, tags: tuple[str, ...]) -> Node | None:
-    waiting = [node]
+def _named(node: Node, tag: str) -> list[Node]:
+    """The visible elements of a tag that lie in no other one of that tag, in page order."""
+    found, waiting = [], [node]
     while waiting:
         node = waiting.pop()
-        if node.tag in tags:
-            return node
-        waiting.extend(i for i in reversed(node.items) if isinstance(i, Node) and not i.hidden)
-    return None
+        if node.tag == tag:
+            found.append(node)
+        else:
+            waiting.extend(i for i in reversed(node.items) if isinstance(i, Node) and not i.hidden)
+    return found
 
 
 def main_text(page: Node, slot: tuple[str, ...] | None) -> str:
     """Blocks of the content slot, or of the whole page if it lacks the slot.
 
-    If an article (or main) element surrounds the slot or lies in it, its blocks are the text.
+    A slot can be several equal siblings; all are read.  If article (or main) elements surround the
+    slot or lie in it, their blocks are the text.
     """
-    articles = ("article", "main")
-    path = _follow(page, slot or ())
-    found = next((node for node in path if node.tag in articles), path[-1] if path else page)
-    if found.tag not in articles:
-        found = _named(found, articles[:1]) or _named(found, articles[1:]) or found
-    if found.tag not in articles:
-        found.items = [i for i in found.items if isinstance(i, str) or i.tag != "header"]
-    return "\n\n".join(blocks(found))
+    found = _follow(page, slot or ()) or [page]
+    if found[0].tag not in _ARTICLES:
+        found = next(filter(None, ([n for node in found for n in _named(node, tag)] for tag in _ARTICLES)), found)
+    if found[0].tag not in _ARTICLES:
+        for node in found:
+            node.items = [i for i in node.items if isinstance(i, str) or i.tag != "header"]
+    return "\n\n".join(text for node in found for text in blocks(node))
 
 
 def extract_main_text(pages: DataFrame, id_col: str = "page_id", url_col: str = "url", html_col: str = "html") -> DataFrame:
