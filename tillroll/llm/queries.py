@@ -1,11 +1,14 @@
-"""The operators of this package applied to a folder of Parquet tables, one function per result."""
+"""The operators of this package applied to tables, one function per result.
+
+Most take a folder of Parquet tables; those whose input needs preparing take a DataFrame.
+"""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillroll.llm import mixing, near_duplicates, neighbours, packing, passages, ppm, quality, secrets, url_filter, wrappers
+from tillroll.llm import contamination, mixing, near_duplicates, neighbours, packing, passages, ppm, quality, repetition, secrets, url_filter, wrappers
 
 
 def _table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
@@ -63,3 +66,20 @@ def page_texts(spark: SparkSession, tables_dir: str) -> DataFrame:
 def similar_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The five nearest embeddings of every fiftieth one."""
     return neighbours.nearest_neighbours(_table(spark, tables_dir, "embeddings"), F.col("vec_id") % 50 == 0)
+
+
+def benchmark_contamination(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How much of every document stands in the benchmark too, and a digest of the items it holds."""
+    found = contamination.find_contamination(_table(spark, tables_dir, "documents"), _table(spark, tables_dir, "benchmark"))
+    return found.select("doc_id", "n_words", "n_hit", "n_items", F.sha2(F.array_join("items", ","), 256).alias("items_sha256"),
+                        "contaminated")
+
+
+def document_runs(docs: DataFrame) -> DataFrame:
+    """Each document's periodic runs: their number, the longest one, and digests of all runs and of the text without repeats."""
+    longest = F.array_max(F.transform("runs", lambda r: F.struct(r["length"].alias("length"), (-r["start"]).alias("start"), (-r["period"]).alias("period"))))
+    lines = F.transform("runs", lambda r: F.concat(F.concat_ws(",", r["start"].cast("string"), r["length"].cast("string"), r["period"].cast("string")), F.lit("\n")))
+    return repetition.find_runs(docs).withColumn("longest", longest).select(
+        "doc_id", F.size("runs").cast("long").alias("n_runs"), (-F.col("longest.start")).alias("start"), F.col("longest.length").alias("length"),
+        (-F.col("longest.period")).alias("period"), F.expr("(1000 * longest.length) div -longest.period").alias("exponent_milli"),
+        F.sha2(F.array_join(lines, ""), 256).alias("runs_sha256"), F.sha2("collapsed_text", 256).alias("collapsed_sha256"))

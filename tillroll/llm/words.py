@@ -15,8 +15,10 @@ import pyarrow as pa
 
 CHUNK_BYTES = 1 << 21
 
-_WHITE = np.zeros(256, dtype=bool)
-_WHITE[[9, 10, 11, 12, 13, 32]] = True
+#: Bytes that end a word: white space, or everything in ASCII but letters and digits.
+WHITE = np.zeros(256, dtype=bool)
+WHITE[[9, 10, 11, 12, 13, 32]] = True
+PUNCTUATION = np.array([b < 128 and not chr(b).isalnum() for b in range(256)])
 _LOWER = np.arange(256, dtype=np.uint8)
 _LOWER[65:91] += 32
 _BASE = 0xD6E8FEB86659FD93
@@ -68,8 +70,11 @@ class Words:
         return np.searchsorted(self.row, np.arange(self.rows + 1))
 
 
-def split_words(texts: pa.Array, lower: bool = False) -> Iterator[Words]:
-    """Words of every text, a few megabytes of text at a time; a text is never divided."""
+def split_words(texts: pa.Array, lower: bool = False, gaps: np.ndarray = WHITE) -> Iterator[Words]:
+    """Words of every text, a few megabytes of text at a time; a text is never divided.
+
+    ``gaps`` marks the bytes that separate words.
+    """
     if isinstance(texts, pa.ChunkedArray):
         texts = texts.combine_chunks()
     texts = texts.cast(pa.large_string()).fill_null("")
@@ -82,7 +87,7 @@ def split_words(texts: pa.Array, lower: bool = False) -> Iterator[Words]:
         part = data[offsets[i]:offsets[j]]
         part = _LOWER[part] if lower else part
         own = offsets[i:j + 1] - offsets[i]
-        inside = ~_WHITE[part]
+        inside = ~gaps[part]
         edge = np.zeros(len(part) + 1, dtype=bool)
         edge[own] = True
         before, after = np.empty_like(inside), np.empty_like(inside)
