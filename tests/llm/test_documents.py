@@ -112,6 +112,23 @@ def test_one_document_links_many_that_are_not_alike(spark):
     assert {r.component_id for r in found.collect()} == {0}
 
 
+def test_no_document_is_alike_enough(spark):
+    shared = " ".join(f"s{i}" for i in range(104))
+    texts = [f"{shared} " + " ".join(f"d{doc}w{i}" for i in range(14)) for doc in range(10)]
+    docs = spark.createDataFrame([*enumerate(texts)], "doc_id long, text string")
+    assert all(r.kept for r in near_duplicates.near_duplicates(docs).collect())
+    assert near_duplicates.drop_near_duplicates(docs).count() == 10
+
+
+def test_rows_that_repeat_an_id_lose_no_text(spark):
+    text, other = " ".join(f"s{i}" for i in range(50)), " ".join(f"t{i}" for i in range(50))
+    docs = spark.createDataFrame([(3, text), (3, other), (1, other), (7, text), (9, "alone"), (9, "alone"), (None, text)], "doc_id long, text string")
+    found = near_duplicates.near_duplicates(docs).collect()
+    assert sorted((r.doc_id or 0, r.component_id or 0, r.kept) for r in found) == [
+        (0, 0, True), (1, 1, True), (3, 1, False), (3, 3, True), (7, 3, False), (9, 9, True), (9, 9, True)]
+    assert sorted(r.doc_id or 0 for r in near_duplicates.drop_near_duplicates(docs).collect()) == [0, 1, 3, 3, 9, 9]
+
+
 def test_mix_reaches_its_targets(docs, rows):
     found = by_id(mixing.mix_sources(docs))
     again = by_id(mixing.mix_sources(docs.repartition(5)))

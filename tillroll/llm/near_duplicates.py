@@ -3,9 +3,8 @@
 One hash per shingle fills all bins of a document's signature; empty bins borrow from other bins
 (optimal densification).  Documents that agree on all bins of a band share a bucket.  A bucket
 proposes only links to one centre, so candidates grow with its members and not with their square.
-Candidates are confirmed on full shingle sets.  Members that stay apart from their bucket's centre
-are tried again with other centres, until a round finds no further link.  Documents whose buckets
-then still hold several components are compared exactly, by their rarest shingles.
+Candidates are confirmed on full shingle sets.  Documents whose buckets still hold several components
+after that are compared exactly, by their rarest shingles.
 """
 
 from __future__ import annotations
@@ -22,8 +21,6 @@ from tillroll.llm.sizes import broadcast_if_small
 from tillroll.llm.words import mix, sequence_hashes, split_words
 from tillroll.session import checkpoint_root
 
-#: Centres that a bucket draws in every attempt after the first.
-CENTRES = 16
 #: Cells in which shingles are counted to tell rare from common ones.
 CELLS = 1 << 18
 
@@ -46,21 +43,17 @@ class Signatures:
 
     def __init__(self, bands: int, rows: int):
         self.bands, self.rows, self.bins = bands, rows, bands * rows
-        self.index = np.arange(self.bins, dtype=np.uint64)
+        # Each bin has its own order of the others, in which it looks for a full one to borrow from.
+        draws = mix(np.arange(self.bins ** 2, dtype=np.uint64).reshape(self.bins, self.bins))
+        self.turn = np.argsort(np.argsort(draws, axis=1), axis=1).astype(np.int32)
 
     def signature(self, hashes: np.ndarray) -> np.ndarray:
         bins = (((hashes >> np.uint64(32)) * np.uint64(self.bins)) >> np.uint64(32)).astype(np.int64)
         first = np.flatnonzero(np.diff(bins, prepend=-1))
-        full = np.zeros(self.bins, dtype=bool)
-        least = np.zeros(self.bins, dtype=np.uint64)
-        full[bins[first]], least[bins[first]] = True, hashes[first]
-        empty, attempt = np.flatnonzero(~full), 0
-        while len(empty):
-            attempt += 1
-            donor = (mix(self.index[empty] + np.uint64(attempt << 20)) % np.uint64(self.bins)).astype(np.int64)
-            found = full[donor]
-            least[empty[found]] = least[donor[found]]
-            empty = empty[~found]
+        full, least = bins[first], np.zeros(self.bins, dtype=np.uint64)
+        least[full] = hashes[first]
+        empty = np.setdiff1d(np.arange(self.bins), full, assume_unique=True)
+        least[empty] = hashes[first][self.turn[np.ix_(empty, full)].argmin(axis=1)]
         return least
 
     def keys(self, hashes: np.ndarray) -> np.ndarray:
@@ -114,28 +107,23 @@ def _confirmed(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
             .where(F.col("common") * 100 >= F.col("all") * percent).select("a", "b"))
 
 
-def _candidates(groups: DataFrame, attempt: int, percent: int) -> DataFrame:
-    """Pairs (a, b) between the centres of each bucket and its members of other components.
+def _candidates(buckets: DataFrame, percent: int) -> DataFrame:
+    """Pairs (a, b) between the least document of each bucket and its other members.
 
-    The first attempt has one centre, the least id.  Later ones draw several, each from a random
-    component, so that small components get their turn beside a large one.  Members are only tried
-    with centres of components at least as large as their own: a few stragglers beside a large
-    component then cost a few pairs, not one for each member of that component.  Sets whose lengths
-    alone rule out a link are not paired.
+    Sets whose lengths alone rule out a link are not paired.
     """
-    member = F.struct("id", "component", "size", "n_shingles")
+    centres = buckets.groupBy("key").agg(F.min_by(F.struct("id", "n_shingles"), "id").alias("centre"))
     alike = (F.least("n_shingles", "centre.n_shingles") * 100
              >= F.greatest("n_shingles", "centre.n_shingles") * percent)
-    if attempt == 0:
-        drawn = [F.min_by(member, "id")]
-    else:
-        drawn = [F.min_by(member, F.struct(F.xxhash64("component", "key", F.lit(seed)), F.xxhash64("id", F.lit(seed))))
-                 for seed in range(attempt * CENTRES, (attempt + 1) * CENTRES)]
-    centres = (groups.groupBy("key").agg(F.min("component").alias("low"), F.max("component").alias("high"),
-                                         F.array_distinct(F.array(*drawn)).alias("centres"))
-               .where("low <> high").select("key", F.explode("centres").alias("centre")))
-    return (groups.join(centres, "key").where("component <> centre.component and size <= centre.size").where(alike)
-            .select(F.least("id", "centre.id").alias("a"), F.greatest("id", "centre.id").alias("b")).distinct())
+    return (buckets.join(centres, "key").where("id <> centre.id").where(alike)
+            .select(F.col("centre.id").alias("a"), F.col("id").alias("b")).distinct())
+
+
+def _components(links: DataFrame) -> DataFrame:
+    """(id, component, size) of all linked documents."""
+    found = connected_components(links).withColumnRenamed("node", "id")
+    sizes = found.groupBy("component").agg(F.count("*").alias("size")).checkpoint()
+    return found.join(broadcast_if_small(sizes), "component").select("id", "component", "size")
 
 
 def _rare_first(batches: Iterator[pa.RecordBatch], counts: np.ndarray, percent: int) -> Iterator[pa.RecordBatch]:
@@ -199,8 +187,8 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     least ``percent`` of their union.  ``component_id`` is the least id reachable over links;
     ``kept`` marks the document that bears it.  A text shorter than a shingle is one shingle.
     Null, empty and blank texts have no shingles and are linked with nothing.  A row without an id
-    is returned unlinked and kept.  Rows that repeat an id are each judged by
-    their own text; links found for one of them hold for the id.  Other columns are ignored.
+    is returned unlinked and kept.  Rows that repeat an id are each judged by their own text; groups
+    with the same least id are one.  Other columns are ignored.
     """
     checkpoint_root(docs.sparkSession)
     texts = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text"))
@@ -218,37 +206,15 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
             .mapInArrow(lambda batches: _sets(batches, words), "id long, shingles array<long>")
             .checkpoint())
 
-    groups = buckets.withColumn("component", F.col("id")).withColumn("size", F.lit(1))
-    links, tried, attempt = None, None, 0
-    while True:
-        pairs = _candidates(groups, attempt, percent)
-        pairs = (pairs if tried is None else pairs.join(tried, ["a", "b"], "left_anti")).checkpoint()
-        if pairs.isEmpty():
-            break
-        tried = pairs if tried is None else tried.union(pairs)
-        found = _confirmed(pairs, sets, percent).checkpoint()
-        if found.isEmpty():
-            break
-        links = found if links is None else links.union(found)
-        components = connected_components(links)
-        sizes = components.groupBy("component").agg(F.count("*").alias("size"))
-        sized = broadcast_if_small(components.join(sizes, "component").checkpoint())
-        groups = (buckets.join(sized, buckets["id"] == sized["node"], "left")
-                  .select("id", "key", "n_shingles", F.coalesce("component", "id").alias("component"), F.coalesce("size", F.lit(1)).alias("size")))
-        attempt += 1
-    pairs = _remaining(groups, sets, percent)
-    pairs = (pairs if tried is None else pairs.join(tried, ["a", "b"], "left_anti")).checkpoint()
-    if not pairs.isEmpty():
-        found = _confirmed(pairs, sets, percent).checkpoint()
-        if not found.isEmpty():
-            links = found if links is None else links.union(found)
-            components = connected_components(links)
-
-    named = classes.withColumn("component_id", F.col("id"))
-    if links is not None:
-        named = (classes.join(components, classes["id"] == components["node"], "left")
-                 .select("one", "two", F.coalesce("component", "id").alias("component_id")))
-    named = full.join(named.select("one", "two", "component_id"), ["one", "two"]).select("id", "n_shingles", "component_id")
+    links = _confirmed(_candidates(buckets, percent).checkpoint(), sets, percent).checkpoint()
+    sized = broadcast_if_small(_components(links).checkpoint())
+    groups = buckets.join(sized, "id", "left").select(
+        "id", "key", F.coalesce("component", "id").alias("component"), F.coalesce("size", F.lit(1)).alias("size"))
+    links = links.union(_confirmed(_remaining(groups, sets, percent).checkpoint(), sets, percent)).checkpoint()
+
+    named = (classes.join(connected_components(links), F.col("id") == F.col("node"), "left")
+             .select("one", "two", F.coalesce("component", "id").alias("component_id")))
+    named = full.join(named, ["one", "two"]).select("id", "n_shingles", "component_id")
     rest = signed.where("n_shingles = 0 or id is null").select("id", "n_shingles", F.col("id").alias("component_id"))
     return named.union(rest).select(
         F.col("id").alias(id_col), "n_shingles", "component_id",
@@ -257,7 +223,10 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
 
 def drop_near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", words: int = 5,
                          percent: int = 80) -> DataFrame:
-    """``docs`` without the documents that ``near_duplicates`` does not keep."""
+    """``docs`` without the documents that ``near_duplicates`` does not keep.
+
+    Rows that repeat an id stay together if one of them is kept, so that no text is lost.
+    """
     found = near_duplicates(docs, id_col, text_col, words, percent)
-    dropped = found.where("not kept").select(id_col).distinct().checkpoint()
+    dropped = found.groupBy(id_col).agg(F.max("kept").alias("kept")).where("not kept").select(id_col).checkpoint()
     return docs.join(broadcast_if_small(dropped), id_col, "left_anti").select(docs.columns)

@@ -10,6 +10,7 @@ from __future__ import annotations
 import functools
 import json
 import os
+import re
 import zlib
 from collections.abc import Iterator
 
@@ -23,6 +24,9 @@ from tillroll.session import checkpoint_root
 #: How byte-level vocabularies of this family divide text before merging.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
+#: The fast encoder's pattern runs out of stack on much longer runs of white space.
+LONG_SPACE = 100_000
+
 GROUP_PIECES = 50_000
 PIECE = "id long, start long, length long, ids_crc32 long, doc_tokens long"
 
@@ -34,6 +38,19 @@ def _byte_letters() -> dict[str, int]:
     return {chr(b): b for b in own} | {chr(256 + i): b for i, b in enumerate(others)}
 
 
+@functools.lru_cache(maxsize=2)
+def _patient_encoder(path: str):
+    from tokenizers import Tokenizer
+    return Tokenizer.from_file(path)
+
+
+def encode(text: str, path: str) -> np.ndarray:
+    """Token ids of ``text``; special tokens in it count as such."""
+    if len(text) > LONG_SPACE and re.search(rf"\s{{{LONG_SPACE}}}", text):
+        return np.array(_patient_encoder(path).encode(text, add_special_tokens=False).ids, dtype=np.uint32)
+    return load_encoder(path).encode_to_numpy(text, allowed_special="all")
+
+
 @functools.lru_cache(maxsize=2)
 def load_encoder(path: str):
     """A fast encoder with the vocabulary and special tokens of a tokenizers file for byte-level BPE."""
@@ -47,12 +64,10 @@ def load_encoder(path: str):
 
 
 def _cut(batches: Iterator[pa.RecordBatch], path: str, end_id: int, window: int) -> Iterator[pa.RecordBatch]:
-    encoder = load_encoder(path)
     for batch in batches:
         rows = []
         for doc, text in zip(batch.column(0).to_pylist(), batch.column(1)):
-            ids = encoder.encode_to_numpy(text.as_py() or "", allowed_special="all")
-            ids = np.append(ids, end_id).astype("<u4")
+            ids = np.append(encode(text.as_py() or "", path), end_id).astype("<u4")
             for start in range(0, len(ids), window):
                 piece = ids[start:start + window]
                 rows.append((doc, start, len(piece), zlib.crc32(piece.tobytes()), len(ids)))
@@ -119,7 +134,7 @@ def pack_documents(docs: DataFrame, tokenizer: str, id_col: str = "doc_id", text
     A document is its token ids followed by ``end_id``; ``start`` and ``length`` say which of them a
     piece holds, ``sequence_id`` and ``offset`` where they go.  Sequences have no gaps.  A null or
     empty text is the end id alone.  Rows that repeat an id are packed like any other; rows with a
-    null id keep it.  ``tokenizer`` is the path of a byte-level BPE file, present on every worker.
+    null id keep it; other columns are ignored.  ``tokenizer`` is the path of a byte-level BPE file, present on every worker.
     Pieces are packed in groups of about 50,000, dealt by hash, so a group fits in one task.
     """
     checkpoint_root(docs.sparkSession)
