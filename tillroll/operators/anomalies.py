@@ -5,6 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tillroll.operators.enrich import BROADCAST_BYTES, bounded_broadcast
+from tillroll.session import checkpoint_root
+
 
 def amount_anomalies(sales: DataFrame, fence: float = 3.0, min_history: int = 30,
                      accuracy: int = 10_000) -> DataFrame:
@@ -30,7 +33,9 @@ def amount_anomalies(sales: DataFrame, fence: float = 3.0, min_history: int = 30
     iqr = F.col("q3") - F.col("q1")
     stats = stats.select("*", (F.col("q1") - F.lit(fence) * iqr).alias("lower_fence"),
                          (F.col("q3") + F.lit(fence) * iqr).alias("upper_fence"))
-    flagged = dated.join(stats, ["product_id", "weekday"])
+    checkpoint_root(sales.sparkSession)
+    # A row per product and weekday: broadcast unless there are very many products, so that raw sales stay where they are.
+    flagged = dated.join(bounded_broadcast(stats.checkpoint(), BROADCAST_BYTES), ["product_id", "weekday"])
     return (flagged.where((F.col("amount") < F.col("lower_fence")) | (F.col("amount") > F.col("upper_fence")))
             .select(*[c for c in ("feed_file", "line_no") if c in sales.columns],
                     "product_id", "sale_date", "weekday", "amount", "median_amount",

@@ -256,7 +256,8 @@ def registered_without_sales(spark, tables_dir) -> DataFrame:
     t = _t(spark, tables_dir)
     reg = (t.register().where(F.col("customer_id").isNotNull())
            .groupBy("customer_id").agg(F.count(F.lit(1)).alias("register_rows")))
-    sold = t.sales().where(F.col("customer_id").isNotNull()).select("customer_id")
+    # Distinct ids first: a busy customer then is one row, not a tenth of the feed in one task.
+    sold = t.sales().where(F.col("customer_id").isNotNull()).select("customer_id").distinct()
     return reg.join(sold, "customer_id", "left_anti")
 
 
