@@ -135,3 +135,20 @@ def test_anomalies_of_known_sales(spark):
     found = amount_anomalies(spark.createDataFrame(rows, SALES_SCHEMA)).collect()
     assert {(r.sale_date, r.amount) for r in found} == {
         (monday, Decimal("100.00")), (monday + dt.timedelta(1), Decimal("500.00"))}
+
+
+def test_closed_months_stay_as_they_are(spark, tmp_path):
+    from tillroll.plans.ledger import close_months, read_ledger
+    rows = [(1, 7, "5.00", "2024-01-10", "2024-01-11"), (2, 7, "2.00", "2024-01-10", "2024-02-02"), (3, 7, "1.00", None, "2024-02-01"),
+            (4, 8, "9.00", "2024-05-01", "2024-01-20"), (5, 7, "3.00", "2024-02-28", "2024-03-01")]  # sales made up for the test
+    sales = spark.createDataFrame(rows, "sale_id int, product_id int, amount string, sale_date string, received_at string").selectExpr(
+        "sale_id", "product_id", "cast(amount as decimal(10,2)) amount", "cast(sale_date as date) sale_date", "cast(received_at as timestamp) received_at")
+    path = str(tmp_path / "ledger")
+    postings = lambda: sorted((str(r.posting_month), str(r.sale_month), float(r.total_amount)) for r in read_ledger(spark, path).collect())
+    assert close_months(sales.where("received_at < '2024-02-02'"), path, "2024-02-02")
+    first = [("2024-01-01", "2024-01-01", 5.0), ("2024-01-01", "None", 1.0)]
+    assert postings() == first
+    assert not close_months(sales, path, "2024-02-20") and postings() == first
+    assert close_months(sales, path, "2024-03-02") and not close_months(sales, path, "2024-03-02")
+    assert postings() == first + [("2024-02-01", "2024-01-01", 2.0), ("2024-02-01", "2024-02-01", 3.0)]
+    assert close_months(sales, path) and postings()[-1] == ("2024-05-01", "2024-05-01", 9.0)

@@ -47,6 +47,9 @@ CASES = [
     ("sales_typed_landing", R.SALES_TYPED_LANDING_SQL),
     ("customer_first_purchase_cohorts", R.CUSTOMER_FIRST_PURCHASE_COHORTS_SQL),
     ("store_delivery_delays", R.STORE_DELIVERY_DELAYS_SQL),
+    ("sales_month_close", R.SALES_MONTH_CLOSE_SQL),
+    ("sales_day_completeness", R.SALES_DAY_COMPLETENESS_SQL),
+    ("related_products", R.RELATED_PRODUCTS_SQL),
     ("summary_full_overwrite", R.SUMMARY_FULL_OVERWRITE_SQL),
     ("summary_partition_overwrite", R.SUMMARY_PARTITION_OVERWRITE_SQL),
     ("summary_date_range_read", R.SUMMARY_DATE_RANGE_READ_SQL),

@@ -7,7 +7,8 @@ from decimal import Decimal
 import pytest
 
 from tillroll.operators.reports import customer_daily_summary
-from tillroll.plans import publishing
+from tillroll.plans import audit, publishing
+from tillroll.sinks.reports import read_table, write_table
 from tillroll.sinks.versions import VersionedTables
 
 
@@ -98,3 +99,20 @@ def test_purge_leaves_no_name_in_any_file(spark, store, plain_files):
     content = b"".join(open(file, "rb").read() for file in files(store.root))
     assert b"Name00007" not in content and b"Othername" not in content and b"Name00020" not in content and b"Name00300" in content
     assert len(before) == 1 or before & set(store.tables()["register"].files), "files without a purged customer stay as they are"
+
+
+def test_audit_repairs_only_wrong_dates(spark, tmp_path):
+    report = "product_id int, sale_date date, total_amount decimal(21,2)"
+    day = lambda n: dt.date(2024, 3, n) if n else None
+    rows = lambda *found: spark.createDataFrame([(p, day(d), t and Decimal(t)) for p, d, t in found], report)
+    expected = rows((1, 1, 5), (2, 1, 7), (1, 2, 5), (1, 3, None), (1, 4, 4), (1, 0, 9), (1, 6, 1))
+    path = str(tmp_path / "report")
+    write_table(rows((1, 1, 5), (2, 1, 7), (1, 2, 6), (1, 3, None), (1, 3, None), (1, 0, 8), (1, 5, 3), (None, 6, 1)), path, "parquet")
+    before = {file: os.path.getmtime(file) for file in files(os.path.join(path, "data"))}
+    found = audit.repair(spark, path, expected, "balance", str(tmp_path / "audit")).collect()
+    assert {(r.sale_date, r.status, r.stored_rows, r.expected_rows, r.repaired_rows) for r in found} == {
+        (day(1), "ok", 2, 2, 2), (day(2), "different", 1, 1, 1), (day(3), "different", 2, 1, 1), (day(4), "missing", 0, 1, 1),
+        (day(5), "unexpected", 1, 0, 0), (None, "different", 1, 1, 1), (day(6), "different", 1, 1, 1)}
+    assert sorted(map(repr, read_table(spark, path, report).select(expected.columns).collect())) == sorted(map(repr, expected.collect()))
+    assert all(os.path.getmtime(file) == time for file, time in before.items())
+    assert {r.status for r in audit.repair(spark, path, expected, "balance", str(tmp_path / "audit")).collect()} == {"ok"}

@@ -220,3 +220,47 @@ def customer_first_purchase_cohorts(sales: DataFrame) -> DataFrame:
             .select("cohort_month", "month",
                     F.months_between("month", "cohort_month").cast("int").alias("months_since"),
                     "customers", "total_amount", "lines"))
+
+
+def month_postings(sales: DataFrame) -> DataFrame:
+    """Product sales by the month they are posted to, which never changes once that month is closed.
+
+    ``sales`` carries ``received_at``.  A month closes at 00:00 UTC on the 2nd of the next one.  Sales
+    received in time are posted to their own month, all others, undated ones included, to the earliest
+    month that was open when they came.  So a month's postings depend only on files received before
+    its close.
+    """
+    open_month = F.trunc(F.col("received_at") - F.expr("interval 1 day"), "month")
+    own = month_of(F.col("sale_date"))
+    return (sales.groupBy(F.greatest(own, open_month).alias("posting_month"), own.alias("sale_month"), "product_id")
+            .agg(F.sum("amount").cast(WIDE_TOTAL_TYPE).alias("total_amount"), F.count("sale_id").alias("sale_count")))
+
+
+def day_completeness(sales: DataFrame) -> DataFrame:
+    """For each calendar day, when every store expected that day had delivered, and its total then and in the end.
+
+    ``sales`` carries ``feed_file`` and ``received_at``.  A store is expected on every day from its
+    first to its last business day; a day is complete when the last expected store's first file has
+    come.  Totals go by sale date, whatever file brought the sale.
+    """
+    from tillroll.sources.feed import FEED_NAME_RE, business_day
+    sales = sales.withColumn("business_day", business_day(F.col("feed_file")))
+    files = (sales.where("business_day is not null")
+             .groupBy(F.regexp_extract("feed_file", FEED_NAME_RE, 1).alias("store"), "business_day")
+             .agg(F.min("received_at").alias("delivered_at")))
+    span = files.agg(F.min("business_day").alias("first"), F.max("business_day").alias("last")).where("first is not null")
+    calendar = span.select(F.explode(F.sequence("first", "last")).alias("business_day"))
+    expected = (files.groupBy("store").agg(F.min("business_day").alias("first"), F.max("business_day").alias("last"))
+                .select("store", F.explode(F.sequence("first", "last")).alias("business_day")))
+    days = (calendar.join(expected.join(files, ["store", "business_day"], "left"), "business_day", "left").groupBy("business_day")
+            .agg(F.count("store").alias("expected_stores"), F.count("delivered_at").alias("delivered_stores"),
+                 F.max("delivered_at").alias("last_delivery")))
+    complete = (F.col("expected_stores") > 0) & (F.col("expected_stores") == F.col("delivered_stores"))
+    days = days.select("business_day", "expected_stores", "delivered_stores", F.when(complete, F.col("last_delivery")).alias("complete_at"))
+    # Sales of a day that came at one moment are one row, so the moment of completeness meets few rows.
+    moments = (sales.where("sale_date is not null").groupBy("sale_date", "received_at")
+               .agg(F.sum("amount").cast(WIDE_TOTAL_TYPE).alias("amount")))
+    then = F.when(F.col("received_at") <= F.col("complete_at"), F.col("amount"))
+    return (days.join(moments, F.col("business_day") == F.col("sale_date"), "left")
+            .groupBy("business_day", "expected_stores", "delivered_stores", "complete_at")
+            .agg(F.sum(then).cast(WIDE_TOTAL_TYPE).alias("total_at_completion"), F.sum("amount").cast(WIDE_TOTAL_TYPE).alias("final_total")))

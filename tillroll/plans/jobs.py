@@ -426,3 +426,28 @@ def store_delivery_delays(spark, tables_dir) -> DataFrame:
     """Per store: files, files more than a day late, and mean, median, 90th percentile and worst delay."""
     profile = feed_quality.file_profile(_t(spark, tables_dir).classified(keep=("feed_file", "received_at")))
     return feed_quality.store_delivery_delays(profile.select("feed_file", "delay_days"))
+
+
+def sales_month_close(spark, tables_dir) -> DataFrame:
+    """Product sales by the month they are posted to: late sales go to the month still open when they came.
+
+    Months are closed half a year at a time, from the files received by then, into a ledger that is
+    only added to; the result is the ledger.
+    """
+    from tillroll.plans.ledger import close_months, read_ledger
+    path, sales = _scratch(spark, "month-ledger"), _t(spark, tables_dir).sales(keep=("received_at",))
+    for moment in ("2023-07-02T00:00:00Z", "2024-01-02T00:00:00Z", "2024-07-02T00:00:00Z"):
+        close_months(sales.where(F.col("received_at") < F.lit(moment).cast("timestamp")), path, moment)
+    close_months(sales, path)
+    return read_ledger(spark, path)
+
+
+def sales_day_completeness(spark, tables_dir) -> DataFrame:
+    """When each business day was complete, and its sales total at that moment and in the end."""
+    return reports.day_completeness(_t(spark, tables_dir).sales(keep=("feed_file", "received_at")))
+
+
+def related_products(spark, tables_dir) -> DataFrame:
+    """The ten products whose buyers overlap most with each product's own."""
+    from tillroll.operators.affinity import related_products as related
+    return related(_t(spark, tables_dir).classified().where("status = 'ok'"))

@@ -357,3 +357,52 @@ SELECT nullif(regexp_extract(feed_file, '^pos([0-9]+)_([0-9]{8})_([0-9]+)\\.txt$
        avg(delay_days) AS mean_delay_days, quantile_cont(delay_days, 0.5) AS median_delay_days,
        quantile_cont(delay_days, 0.9) AS p90_delay_days, max(delay_days) AS max_delay_days
 FROM files GROUP BY 1"""
+
+SALES_MONTH_CLOSE_SQL = _with(_DECODED) + """
+, moments AS (
+  SELECT *, CAST(date_trunc('month', sale_date) AS DATE) AS sale_month,
+         CAST(received_at AT TIME ZONE 'UTC' AS TIMESTAMP) AS came
+  FROM decoded
+), posted AS (
+  SELECT *, CASE WHEN came < CAST(sale_month AS TIMESTAMP) + INTERVAL 1 MONTH + INTERVAL 1 DAY THEN sale_month
+                 WHEN came < date_trunc('month', came) + INTERVAL 1 DAY
+                 THEN CAST(date_trunc('month', came) - INTERVAL 1 MONTH AS DATE)
+                 ELSE CAST(date_trunc('month', came) AS DATE) END AS posting_month
+  FROM moments
+)
+SELECT posting_month, sale_month, product_id, CAST(sum(amount) AS DECIMAL(38,2)) AS total_amount, count(sale_id) AS sale_count
+FROM posted GROUP BY ALL"""
+
+SALES_DAY_COMPLETENESS_SQL = _with(_DECODED) + """
+, files AS (
+  SELECT DISTINCT regexp_extract(feed_file, '^pos([0-9]+)_', 1) AS store, received_at,
+         CAST(strptime(regexp_extract(feed_file, '_([0-9]{8})_', 1), '%Y%m%d') AS DATE) AS day
+  FROM sale_feed
+), days AS (
+  SELECT CAST(unnest(generate_series(min(day), max(day), INTERVAL 1 DAY)) AS DATE) AS business_day FROM files
+), spans AS (SELECT store, min(day) AS a, max(day) AS b FROM files GROUP BY store
+), firsts AS (SELECT store, day, min(received_at) AS came FROM files GROUP BY ALL
+), judged AS (
+  SELECT business_day, count(s.store) AS expected_stores, count(f.came) AS delivered_stores,
+         CASE WHEN count(s.store) > 0 AND count(s.store) = count(f.came) THEN max(f.came) END AS complete_at
+  FROM days LEFT JOIN spans s ON business_day BETWEEN s.a AND s.b
+  LEFT JOIN firsts f ON f.store = s.store AND f.day = business_day GROUP BY business_day
+)
+SELECT business_day, expected_stores, delivered_stores, complete_at,
+  (SELECT CAST(sum(amount) AS DECIMAL(38,2)) FROM decoded WHERE sale_date = business_day AND received_at <= complete_at) AS total_at_completion,
+  (SELECT CAST(sum(amount) AS DECIMAL(38,2)) FROM decoded WHERE sale_date = business_day) AS final_total
+FROM judged"""
+
+RELATED_PRODUCTS_SQL = "WITH classified AS (" + SALES_DECODE_QUARANTINE_SQL + """
+), bought AS (SELECT DISTINCT product_id, customer_id FROM classified WHERE status = 'ok'
+), buyers AS (SELECT product_id, count(*) AS n FROM bought GROUP BY product_id
+), pairs AS (
+  SELECT a.product_id, b.product_id AS related_product_id, count(*) AS shared_buyers
+  FROM bought a JOIN bought b ON a.customer_id = b.customer_id AND a.product_id <> b.product_id GROUP BY ALL
+), scored AS (
+  SELECT p.*, CAST(shared_buyers AS DOUBLE) / (x.n + y.n - shared_buyers) AS similarity
+  FROM pairs p JOIN buyers x USING (product_id) JOIN buyers y ON y.product_id = related_product_id
+), ranked AS (
+  SELECT *, row_number() OVER (PARTITION BY product_id ORDER BY similarity DESC, related_product_id) AS rank FROM scored
+)
+SELECT product_id, CAST(rank AS INTEGER) AS rank, related_product_id, shared_buyers, similarity FROM ranked WHERE rank <= 10"""

@@ -21,6 +21,7 @@ from __future__ import annotations
 
 import time
 import warnings
+from collections.abc import Sequence
 from functools import reduce
 
 from pyspark.errors import AnalysisException
@@ -68,9 +69,13 @@ def _partition_name(column: str) -> F.Column:
 
 
 def write_table(df: DataFrame, path: str, fmt: str = "csv", partition_by: str | None = "sale_date",
-                overwrite: str = "all", files_per_partition: int = 1, writer_tasks: int | None = None) -> int:
+                overwrite: str = "all", files_per_partition: int = 1, writer_tasks: int | None = None,
+                emptied: Sequence[str | None] = ()) -> int:
     """Write a report, one folder per value of ``partition_by``; returns the version's number.
 
+    With ``overwrite="partitions"``, the partitions named in ``emptied`` are replaced too, by nothing
+    if the data has no rows for them.
+
     An unknown format or overwrite mode is rejected before anything is
     written.  A partition column that is not in the frame gives a flat
     write and a warning.
@@ -106,7 +111,8 @@ def write_table(df: DataFrame, path: str, fmt: str = "csv", partition_by: str |
     # Only partition values are read here, which Spark takes from the folder names.
     names = F.collect_set(_partition_name(part)) if part is not None else F.array(F.lit(""))
     written = _read_files(spark, [target], schema, fmt)
-    (written.agg(names.alias("partitions"))
+    gone = F.array(*[F.lit(value or "") for value in emptied]).cast("array<string>")
+    (written.agg(F.array_union(names, gone).alias("partitions"))
      .select(F.lit(version).cast("bigint").alias("version"),
              F.lit(overwrite == "all" or part is None).alias("replaces_all"),
              F.lit(part).cast("string").alias("partition_by"), "partitions")
