@@ -144,6 +144,29 @@ def test_mix_reaches_its_targets(docs, rows):
         assert target <= 3 * size + 1e-6 and taken == pytest.approx(target, rel=0.02, abs=30)
 
 
+def test_every_part_of_the_mix_keeps_to_the_weights(spark):
+    # Two thousand documents of 100 words; sources a, b and c weigh 1, 2 and 3.
+    docs = spark.range(2000).select(
+        F.col("id").alias("doc_id"), F.repeat(F.lit("w "), 100).alias("text"), F.element_at(F.array(*map(F.lit, "abc")), (F.col("id") % 3 + 1).cast("int")).alias("source"),
+        F.lit(1).alias("size"))
+    mixed = mixing.mixed_documents(docs)
+    assert mixed.columns == docs.columns
+    order = [r.source for r in mixed.collect()]
+    assert Counter(order) == pytest.approx({"a": 333, "b": 667, "c": 1000}, abs=2)
+    for part in range(0, 2000, 250):
+        own = Counter(order[part:part + 250])
+        assert own["a"] == pytest.approx(250 / 6, abs=50) and own["c"] == pytest.approx(125, abs=50)
+    taken = {r.doc_id: r.copies for r in mixing.mix_sources(docs).collect()}
+    assert Counter(r.doc_id for r in mixed.collect()) == Counter({doc: n for doc, n in taken.items() if n})
+
+
+def test_mixed_rows_that_repeat_an_id(spark):
+    docs = spark.createDataFrame([(1, "a b c", "x"), (1, "a b c", "x"), (2, "d", None), (None, "e f", "y"), (3, None, "y")], "doc_id long, text string, source string")
+    assert mixing.mix_sources(docs).count() == 5
+    found = mixing.mixed_documents(docs).collect()
+    assert {r.doc_id for r in found} <= {1, 2, None} and found
+
+
 def test_small_sources_reach_their_targets_beside_large_ones(spark):
     large = spark.range(40).select("id", F.lit("large").alias("source"), F.repeat(F.lit("a "), 1_000_000).alias("text"))
     small = spark.range(100, 160).select("id", F.concat(F.lit("small"), F.col("id") % 20).alias("source"), F.lit("b " * 11).alias("text"))
