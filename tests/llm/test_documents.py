@@ -1,6 +1,7 @@
 """Document operators against plain Python on small rows; all texts are made up for the tests."""
 
 import hashlib
+import math
 import random
 import re
 from collections import Counter
@@ -174,15 +175,56 @@ def test_small_sources_reach_their_targets_beside_large_ones(spark):
     assert len(found) == 60 and all((r.taken, r.copies) == (33, 3) for r in found)
 
 
-def test_scores_are_probabilities(docs, rows):
-    found = by_id(ppm.score_documents(docs, F.col("doc_id") % 5 == 2))
-    lowered = {doc: words("".join(c.lower() if c.isascii() else c for c in text or "")) + [None] for doc, text, *_ in rows}
-    counts = Counter(w for doc, own in lowered.items() if doc % 5 != 2 for w in own)
+def plain_ppm(texts, order=5):
+    """A function that gives the log10 probability of a text, by dictionaries of contexts."""
+    contexts = {}
+    stream = lambda own: [254] * order + [*" ".join(own).encode()] + [255]
+    for own in texts:
+        symbols = stream(own)
+        for i in range(order, len(symbols)):
+            for k in range(order + 1):
+                contexts.setdefault(tuple(symbols[i - k:i]), Counter())[symbols[i]] += 1
+
+    def score(own):
+        symbols, total = stream(own), 0.0
+        for i in range(order, len(symbols)):
+            excluded = set()
+            for k in range(order, -1, -1):
+                seen = {s: n for s, n in contexts.get(tuple(symbols[i - k:i]), {}).items() if s not in excluded}
+                if seen:
+                    room = sum(seen.values()) + len(seen)
+                    total += math.log10(seen.get(symbols[i], len(seen)) / room)
+                    if symbols[i] in seen:
+                        break
+                    excluded |= seen.keys()
+            else:
+                total -= math.log10(256 - len(excluded))
+        return total
+    return score
+
+
+@pytest.mark.parametrize("share", [1e-6, 0.01])
+def test_scores_equal_a_plain_model(spark, rows, monkeypatch, share):
+    monkeypatch.setattr(ppm, "COMMON_SHARE", share)  # the larger share leaves most contexts to the join
+    rows = [*rows, (300, "x" * 3000, None, "", 0, ""), (301, "q" * 300, None, "", 0, "")]
+    found = by_id(ppm.score_documents(spark.createDataFrame(rows, SCHEMA).repartition(3), F.col("doc_id") % 5 == 2))
+    lowered = {doc: words("".join(c.lower() if c.isascii() else c for c in text or "")) for doc, text, *_ in rows}
+    counts = Counter(w for doc, own in lowered.items() if doc % 5 != 2 for w in [*own, None])
+    score = plain_ppm([own for doc, own in lowered.items() if doc % 5 != 2])
+    size = sum(counts.values()) + len(counts) + 1
     for doc, own in lowered.items():
         r = found[doc]
-        assert (r.n_tokens, r.n_known, r.train_tokens) == (len(own), sum(counts[w] > 0 for w in own), sum(counts.values()))
-        assert r.score < 0 and r.base_score < 0
-    assert found[41].score > found[41].n_tokens * -12
+        assert (r.n_tokens, r.n_known, r.train_tokens) == (len(own) + 1, sum(counts[w] > 0 for w in [*own, None]), sum(counts.values()))
+        assert r.base_score == pytest.approx(sum(math.log10((counts[w] + 1) / size) for w in [*own, None]))
+        assert r.score == pytest.approx(score(own))
+
+
+def test_word_order_changes_a_score_and_repeated_rows_are_kept(spark):
+    text = "one two three four five six seven eight nine ten"
+    rows = [(1, text), (1, text), (2, text), (12, text), (22, " ".join(sorted(text.split())))]
+    found = ppm.score_documents(spark.createDataFrame(rows, "doc_id long, text string"), F.col("doc_id") > 9).collect()
+    scores = {r.doc_id: r.score for r in found}
+    assert len(found) == 5 and scores[12] == pytest.approx(scores[1]) and scores[12] > scores[22] + 1
 
 
 def test_empty_tables(spark):
