@@ -203,9 +203,9 @@ def plain_ppm(texts, order=5):
     return score
 
 
-@pytest.mark.parametrize("share", [1e-6, 0.01])
-def test_scores_equal_a_plain_model(spark, rows, monkeypatch, share):
-    monkeypatch.setattr(ppm, "COMMON_SHARE", share)  # the larger share leaves most contexts to the join
+@pytest.mark.parametrize("common", [1_000_000, 9])
+def test_scores_equal_a_plain_model(spark, rows, monkeypatch, common):
+    monkeypatch.setattr(ppm, "COMMON_ROWS", common)  # the smaller number leaves most contexts to the join
     rows = [*rows, (300, "x" * 3000, None, "", 0, ""), (301, "q" * 300, None, "", 0, "")]
     found = by_id(ppm.score_documents(spark.createDataFrame(rows, SCHEMA).repartition(3), F.col("doc_id") % 5 == 2))
     lowered = {doc: words("".join(c.lower() if c.isascii() else c for c in text or "")) for doc, text, *_ in rows}

@@ -32,9 +32,9 @@ from tillroll.session import checkpoint_root
 ORDER = 5
 #: UTF-8 has no such bytes: before a text, and after it.
 START, END = 0xFE, 0xFF
-#: Grams and words that make up at least this share of all are common.
-COMMON_SHARE = 1e-6
-MERGE_ROWS = 3_000_000
+#: Workers hold at most so many common grams, and as many words.
+COMMON_ROWS = 1_200_000
+MERGE_ROWS = 1_500_000
 PART_GRAMS = 500_000
 
 
@@ -208,6 +208,13 @@ def _arrays(table: DataFrame) -> list[np.ndarray]:
     return [column.to_numpy() for column in collected.columns]
 
 
+def _least_common(table: DataFrame) -> int:
+    """The least power of two that at most ``COMMON_ROWS`` rows of ``table`` reach in number of times."""
+    steps = [1 << k for k in range(63)]
+    reached = table.agg(*[F.count_if(F.col("times") >= step) for step in steps]).first()
+    return next((step for step, n in zip(steps, reached) if n <= COMMON_ROWS), steps[-1])
+
+
 def score_documents(docs: DataFrame, held_out, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """Log10 probability of every text under a model trained on the texts that are not held out.
 
@@ -224,7 +231,7 @@ def score_documents(docs: DataFrame, held_out, id_col: str = "doc_id", text_col:
                .groupBy("word", "key").agg(F.sum("n").alias("n"), F.sum("times").alias("times")).checkpoint())
     ends = texts.where("not held_out").count()
     totals = {r.word: r for r in counted.groupBy("word").agg(
-        F.sum("n").alias("n"), F.sum((F.col("n") > 0).cast("long")).alias("kinds"), F.sum("times").alias("times")).collect()}
+        F.sum("n").alias("n"), F.sum((F.col("n") > 0).cast("long")).alias("kinds")).collect()}
     tokens, kinds = (totals[True].n + ends, totals[True].kinds + (ends > 0)) if True in totals else (ends, int(ends > 0))
 
     trained = counted.where("not word and n > 0")
@@ -238,14 +245,14 @@ def score_documents(docs: DataFrame, held_out, id_col: str = "doc_id", text_col:
     words = counted.where("word").select("key", "times", (F.col("n") > 0).cast("long").alias("known"), base(F.col("n")).alias("base"))
     gram_scores = counted.where("not word").select("key", "times").join(scored, "key").checkpoint()
 
-    often = lambda word: F.col("times") >= max(1, (totals[word].times if word in totals else 0) * COMMON_SHARE)
-    common = {}
+    common, least = {}, {}
     for word, table, columns in ((True, words, ("known", "base")), (False, gram_scores, ("score",))):
-        key, *values = _arrays(table.where(often(word)).select("key", *columns))
+        least[word] = _least_common(table)
+        key, *values = _arrays(table.where(F.col("times") >= least[word]).select("key", *columns))
         order = np.argsort(key.view(np.uint64))
         common[word] = (key.view(np.uint64)[order], *(v[order] for v in values))
-    rare = (words.where(~often(True)).select(F.lit(True).alias("word"), "key", F.col("known").alias("own_known"), F.col("base").alias("own_base"), F.lit(0.0).alias("own_score"))
-            .union(gram_scores.where(~often(False)).select(F.lit(False), "key", F.lit(0).cast("long"), F.lit(0.0), "score"))
+    rare = (words.where(F.col("times") < least[True]).select(F.lit(True).alias("word"), "key", F.col("known").alias("own_known"), F.col("base").alias("own_base"), F.lit(0.0).alias("own_score"))
+            .union(gram_scores.where(F.col("times") < least[False]).select(F.lit(False), "key", F.lit(0).cast("long"), F.lit(0.0), "score"))
             .withColumn("summary", F.lit(False)))
     parts = texts.mapInArrow(_score(common), "id long, digest long, held_out boolean, summary boolean, word boolean, key long, "
                              "words long, known long, base double, score double")
