@@ -186,7 +186,9 @@ def _score(common: dict[bool, tuple[np.ndarray, ...]]):
                 sums, others = [np.bincount(part.row, minlength=part.rows)], []
                 for word, (row, keys) in ((True, (part.row, part.hashes())), (False, grams(part))):
                     table, *values = common[word]
-                    at = _find(table, keys)
+                    # Sorted keys are found several times faster than keys in text order.
+                    kinds, place = np.unique(keys, return_inverse=True)
+                    at = _find(table, kinds)[place]
                     there = at >= 0
                     sums += [np.bincount(row[there], weights=v[at[there]], minlength=part.rows) for v in values]
                     others.append((row[~there], keys[~there], np.full(len(keys) - there.sum(), word)))
