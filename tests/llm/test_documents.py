@@ -66,7 +66,11 @@ def test_quality_counts(docs, rows):
     assert quality.keep_good_documents(docs).columns == docs.columns
 
 
-def test_repeated_passages(docs, rows):
+@pytest.mark.parametrize("common, broadcast", [(passages.COMMON, True), (3, False)])
+def test_repeated_passages(docs, rows, monkeypatch, common, broadcast):
+    monkeypatch.setattr(passages, "COMMON", common)
+    if not broadcast:
+        monkeypatch.setattr(passages, "BROADCAST_BYTES", 0)
     first = {}
     for doc, text, *_ in rows:
         own = words(text)
@@ -87,6 +91,14 @@ def test_repeated_passages(docs, rows):
     assert removed
 
 
+def test_passages_of_rows_that_repeat_an_id(spark):
+    passage, other = (" ".join(f"{letter}{i}" for i in range(20)) for letter in "ab")
+    table = [(1, passage), (2, passage), (2, passage), (2, f"{other} {passage} end"), (2, other), (None, passage), (None, other)]
+    found = passages.remove_repeated_passages(spark.createDataFrame(table, "doc_id long, text string")).collect()
+    assert sorted((r.doc_id or 0, r.n_words, r.n_removed) for r in found) == [
+        (0, 20, 0), (0, 20, 0), (1, 20, 0), (2, 20, 0), (2, 20, 20), (2, 20, 20), (2, 41, 20)]
+
+
 @pytest.mark.parametrize("size", [2, 5])
 def test_near_duplicates(docs, rows, size):
     sets = {}

@@ -3,15 +3,17 @@
 A passage recurs if 13 consecutive words also stand in another document.  The search goes from
 cheap to exact:
 
-1. Every window of 13 words names one of its seven-word runs, the one with the least hash, as its
-   seed.  Equal windows name equal seeds, and neighbouring windows mostly share one, so a document
-   has few seeds.  Only seeds found in two documents or more matter.
+1. Every window of 13 words names one of its runs of five words, the one with the least hash, as
+   its seed.  Equal windows name equal seeds, and neighbouring windows mostly share one, so a
+   document has few seeds.  Only seeds found in two documents or more matter.
 2. Around recurring seeds, documents yield segments: the words of all windows with that seed.
    Equal segments are counted once.
-3. Segments are dealt into shards by seed.  A shard confirms which windows recur, compiles them
-   into an Aho-Corasick automaton over words and streams its segments through it, which locates
-   every occurrence and the first document that has it.
-4. Documents lose the words under windows that start in an earlier document.
+3. Segments are dealt into shards by seed.  A seed that very many documents hold would make one
+   shard grow with the corpus, so its windows become segments of their own, dealt by their words.
+4. A shard confirms which windows recur, compiles them into an Aho-Corasick automaton over words
+   and streams its segments through it, which locates every occurrence and the first document that
+   has it.
+5. Documents lose the words under windows that start in an earlier document.
 """
 
 from __future__ import annotations
@@ -29,8 +31,11 @@ from tillroll.llm.words import Words, sequence_hashes, split_words
 from tillroll.session import checkpoint_root
 
 WINDOW = 13
-SEED = 7
-SHARD_SEGMENTS = 20_000
+SEED = 5
+#: Seeds in so many documents have their windows dealt one by one.
+COMMON = 1_000
+#: An automaton looks a word up among all words that can follow, so small ones are much faster.
+SHARD_SEGMENTS = 256
 
 
 def _window_seeds(part: Words) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -44,50 +49,47 @@ def _window_seeds(part: Words) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         least[better] = other[better]
         place[better] = np.flatnonzero(better) + k
     whole = np.flatnonzero(part.row[:n] == part.row[WINDOW - 1:WINDOW - 1 + n])
-    return whole, least[whole], place[whole]
+    # Seeds are even; the odd number above one marks it as common.
+    return whole, least[whole].view(np.int64) & ~1, place[whole]
 
 
 def _seeds(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        ids = batch.column(0).to_numpy(zero_copy_only=False)
-        for part in split_words(batch.column(1)):
+        for part in split_words(batch.column(2)):
             window, seed, place = _window_seeds(part)
             new = np.flatnonzero(np.diff(place, prepend=-1))
+            source = pa.array(part.first_row + part.row[window[new]])
             yield pa.RecordBatch.from_arrays(
-                [pa.array(seed[new].view(np.int64)), pa.array(ids[part.first_row + part.row[window[new]]])], ["seed", "id"])
+                [batch.column(0).take(source), batch.column(1).take(source), pa.array(seed[new])], ["id", "digest", "seed"])
 
 
 def _segments(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        seeds = batch.column(3)
         for part in split_words(batch.column(2)):
+            seeds = batch.column(3).slice(part.first_row, part.rows)
+            recurring = np.unique(seeds.flatten().to_numpy())
             window, seed, place = _window_seeds(part)
-            bounds = np.searchsorted(part.row[window], np.arange(part.rows + 1))
-            firsts = part.bounds()
-            rows = []
-            for r in range(part.rows):
-                recurring = seeds[part.first_row + r]
-                if not recurring.is_valid:
-                    continue
-                own = slice(bounds[r], bounds[r + 1])
-                known = np.isin(seed[own].view(np.int64), recurring.values.to_numpy())
-                at, where, named = window[own][known], place[own][known], seed[own][known].view(np.int64)
-                cuts = np.flatnonzero(np.diff(where, prepend=-1))
-                for i, j in zip(cuts, [*cuts[1:], len(at)]):
-                    text = part.data[part.start[at[i]]:part.end[at[j - 1] + WINDOW - 1]].tobytes()
-                    rows.append((part.first_row + r, named[i], at[i] - firsts[r], b" ".join(text.split())))
-            row, named, at, text = zip(*rows) if rows else ((), (), (), ())
-            source = pa.array(row, pa.int64())
+            common = np.isin(seed + 1, recurring)
+            known = (common | np.isin(seed, recurring)) & seeds.is_valid().to_numpy(zero_copy_only=False)[part.row[window]]
+            window, key, place, common = window[known], seed[known], place[known], common[known]
+            if common.any():
+                key = np.where(common, sequence_hashes(part.hashes(), WINDOW)[window].view(np.int64), key)
+            new = np.flatnonzero((np.diff(place, prepend=-1) != 0) | common)
+            first, last = window[new], window[np.append(new[1:], len(window))[:len(new)] - 1] + WINDOW - 1
+            row, data = part.row[first], part.data.tobytes()
+            text = [b" ".join(data[i:j].split()) for i, j in zip(part.start[first].tolist(), part.end[last].tolist())]
+            source = pa.array(part.first_row + row)
             yield pa.RecordBatch.from_arrays(
-                [batch.column(0).take(source), batch.column(1).take(source), pa.array(named, pa.int64()),
-                 pa.array(at, pa.int64()), pa.array(text, pa.binary()).cast(pa.string())],
-                ["id", "digest", "seed", "at", "segment"])
+                [batch.column(0).take(source), batch.column(1).take(source), pa.array((key[new] >> 32).astype(np.int32)),
+                 pa.array((first - part.bounds()[row]).astype(np.int32)), pa.array(text, pa.binary()).cast(pa.string())],
+                ["id", "digest", "key", "at", "segment"])
 
 
-def locate_phrases(segments: list[str], first: list[int], last: list[int]) -> Iterator[tuple[int, list[int], list[int]]]:
-    """Recurring windows of each segment: its number, their offsets and the first document of each.
+def locate_phrases(segments: list[str], first: list[int], last: list[int]) -> Iterator[tuple[int, list[int], list[int], list[int]]]:
+    """Where windows recur in each segment: its number, then offsets, numbers of windows and first documents.
 
-    ``first`` and ``last`` are the least and greatest document that holds a segment.
+    Neighbouring windows with the same first document are one entry.  ``first`` and ``last`` are the
+    least and greatest document that holds a segment.
     """
     letters: dict[str, str] = {}
     coded = []
@@ -109,35 +111,45 @@ def locate_phrases(segments: list[str], first: list[int], last: list[int]) -> It
         return
     automaton.make_automaton()
     for number, text in enumerate(coded):
-        hits = list(automaton.iter(text))
-        if hits:
-            yield number, [end - WINDOW + 1 for end, _ in hits], [low for _, low in hits]
+        offsets, counts, lows = [], [], []
+        for end, low in automaton.iter(text):
+            start = end - WINDOW + 1
+            if lows and lows[-1] == low and offsets[-1] + counts[-1] == start:
+                counts[-1] += 1
+            else:
+                offsets.append(start)
+                counts.append(1)
+                lows.append(low)
+        if lows:
+            yield number, offsets, counts, lows
 
 
 def _locate(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Segments come sorted by seed; a shard ends between two seeds once it is large enough."""
+    """Segments come sorted by key; a shard ends between two keys once it is large enough."""
     def located(shard: pa.Table) -> pa.RecordBatch:
-        columns = [shard[name].to_pylist() for name in ("segment", "first", "last")]
-        rows = list(locate_phrases(*columns))
-        number, offsets, lows = zip(*rows) if rows else ((), (), ())
-        picked = shard.select(["seed", "code"]).take(pa.array(number, pa.int64())).combine_chunks()
+        rows = list(locate_phrases(*(shard[name].to_pylist() for name in ("segment", "first", "last"))))
+        number, offsets, counts, lows = zip(*rows) if rows else ((), (), (), ())
+        picked = shard.select(["key", "code"]).take(pa.array(number, pa.int64()))
         return pa.RecordBatch.from_arrays(
-            [picked[name].combine_chunks() if len(number) else pa.array([], pa.int64()) for name in ("seed", "code")]
-            + [pa.array(offsets, pa.list_(pa.int64())), pa.array(lows, pa.list_(pa.int64()))],
-            ["seed", "code", "offsets", "lows"])
+            [pa.concat_arrays(picked["key"].chunks or [pa.array([], pa.int32())]),
+             pa.concat_arrays(picked["code"].chunks or [pa.array([], pa.int64())]),
+             pa.array(offsets, pa.list_(pa.int32())), pa.array(counts, pa.list_(pa.int32())), pa.array(lows, pa.list_(pa.int64()))],
+            ["key", "code", "offsets", "counts", "lows"])
 
-    waiting = None
+    rest = None
     for batch in batches:
         table = pa.Table.from_batches([batch])
-        waiting = table if waiting is None else pa.concat_tables([waiting, table])
-        if len(waiting) >= SHARD_SEGMENTS:
-            seeds = waiting["seed"].to_numpy()
-            end = int(np.searchsorted(seeds, seeds[-1]))
-            if end:
-                yield located(waiting.slice(0, end))
-                waiting = waiting.slice(end)
-    if waiting is not None and len(waiting):
-        yield located(waiting)
+        table = table if rest is None else pa.concat_tables([rest, table])
+        keys = table["key"].to_numpy()
+        starts = np.flatnonzero(np.diff(keys, prepend=keys[:1] - 1))
+        begin = 0
+        for end in starts.tolist():
+            if end - begin >= SHARD_SEGMENTS:
+                yield located(table.slice(begin, end - begin))
+                begin = end
+        rest = table.slice(begin)
+    if rest is not None and len(rest):
+        yield located(rest)
 
 
 def _strip(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -148,9 +160,9 @@ def _strip(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             total.append(len(words))
             if starts.is_valid and len(starts.values):
                 edges = np.zeros(len(words) + 1, dtype=np.int64)
-                at = starts.values.to_numpy()
+                at, windows = np.divmod(starts.values.to_numpy(), WINDOW)
                 np.add.at(edges, at, 1)
-                np.add.at(edges, at + WINDOW, -1)
+                np.add.at(edges, at + windows + WINDOW - 1, -1)
                 words = [words[i] for i in np.flatnonzero(np.cumsum(edges[:-1]) == 0)]
             removed.append(total[-1] - len(words))
             texts.append(b" ".join(words))
@@ -168,27 +180,27 @@ def remove_repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col:
     cost others theirs.  Other columns are ignored.
     """
     checkpoint_root(docs.sparkSession)
-    texts = docs.select(F.col(id_col).cast("long").alias("id"), (F.xxhash64(text_col) % 65536).alias("digest"),
+    # The digest tells rows apart that repeat an id with another text.
+    texts = docs.select(F.col(id_col).cast("long").alias("id"), (F.xxhash64(text_col) % 32768).cast("int").alias("digest"),
                         F.col(text_col).alias("text"))
-    seeds = texts.where("id is not null").select("id", "text").mapInArrow(_seeds, "seed long, id long")
-    recurring = seeds.groupBy("seed").agg(F.min("id").alias("low"), F.max("id").alias("high")).where("low < high")
-    recurring = broadcast_if_small(recurring.select("seed").checkpoint(), 4 * BROADCAST_BYTES)
-    hits = seeds.join(recurring, "seed").groupBy("id").agg(F.collect_set("seed").alias("seeds"))
-    segments = texts.join(hits, "id", "left").select("id", "digest", "text", "seeds").mapInArrow(
-        _segments, "id long, digest long, seed long, at long, segment string")
+    seeds = texts.where("id is not null").mapInArrow(_seeds, "id long, digest int, seed long")
+    recurring = (seeds.groupBy("seed").agg(F.min("id").alias("low"), F.max("id").alias("high"), F.count("*").alias("n"))
+                 .where("low < high").select("seed", F.when(F.col("n") >= COMMON, 1).alias("common")).checkpoint())
+    hits = (seeds.join(broadcast_if_small(recurring, 4 * BROADCAST_BYTES), "seed").groupBy("id", "digest")
+            .agg(F.collect_set(F.col("seed") + F.coalesce("common", F.lit(0))).alias("seeds")))
+    segments = texts.join(hits, ["id", "digest"], "left").select("id", "digest", "text", "seeds").mapInArrow(
+        _segments, "id long, digest int, key int, at int, segment string")
     code = F.xxhash64("segment").alias("code")
-    located = (segments.groupBy("seed", "segment").agg(F.min("id").alias("first"), F.max("id").alias("last"))
-               .select("seed", "segment", "first", "last", code)
-               .repartition("seed").sortWithinPartitions("seed")
-               .mapInArrow(_locate, "seed long, code long, offsets array<long>, lows array<long>"))
-    starts = F.transform(F.filter(F.arrays_zip("offsets", "lows"), lambda w: w["lows"] < F.col("id")),
-                         lambda w: w["offsets"] + F.col("at"))
-    removed = (segments.select("id", "digest", "seed", "at", code).join(located, ["seed", "code"])
+    located = (segments.groupBy("key", "segment").agg(F.min("id").alias("first"), F.max("id").alias("last"))
+               .select("key", "segment", "first", "last", code)
+               .repartition("key").sortWithinPartitions("key")
+               .mapInArrow(_locate, "key int, code long, offsets array<int>, counts array<int>, lows array<long>"))
+    # A start and the number of windows from there on, always below 13, make one number.
+    starts = F.transform(F.filter(F.arrays_zip("offsets", "counts", "lows"), lambda w: w["lows"] < F.col("id")),
+                         lambda w: (w["offsets"] + F.col("at")).cast("long") * WINDOW + w["counts"])
+    removed = (segments.select("id", "digest", "key", "at", code).join(located, ["key", "code"])
                .select("id", "digest", starts.alias("starts")).where(F.size("starts") > 0)
-               .groupBy("id").agg(F.collect_list(F.struct("digest", "starts")).alias("parts")))
-    # The digest tells rows apart that repeat an id with another text.
-    own = F.filter("parts", lambda part: part["digest"] == F.col("digest"))
-    kept = texts.join(removed, "id", "left")
-    return (kept.select("id", "text", F.flatten(F.transform(own, lambda part: part["starts"])).alias("starts"))
+               .groupBy("id", "digest").agg(F.flatten(F.collect_list("starts")).alias("starts")))
+    return (texts.join(removed, ["id", "digest"], "left").select("id", "text", "starts")
             .mapInArrow(_strip, "id long, n_words long, n_removed long, kept_text string")
             .withColumnRenamed("id", id_col))
