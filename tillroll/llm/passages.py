@@ -33,7 +33,7 @@ from tillroll.session import checkpoint_root
 WINDOW = 13
 SEED = 5
 #: Seeds in so many documents have their windows dealt one by one.
-COMMON = 1_000
+COMMON = 10_000
 #: An automaton looks a word up among all words that can follow, so small ones are much faster.
 SHARD_SEGMENTS = 256
 
@@ -69,18 +69,25 @@ def _segments(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             seeds = batch.column(3).slice(part.first_row, part.rows)
             recurring = np.unique(seeds.flatten().to_numpy())
             window, seed, place = _window_seeds(part)
-            common = np.isin(seed + 1, recurring)
-            known = (common | np.isin(seed, recurring)) & seeds.is_valid().to_numpy(zero_copy_only=False)[part.row[window]]
-            window, key, place, common = window[known], seed[known], place[known], common[known]
-            if common.any():
-                key = np.where(common, sequence_hashes(part.hashes(), WINDOW)[window].view(np.int64), key)
-            new = np.flatnonzero((np.diff(place, prepend=-1) != 0) | common)
-            first, last = window[new], window[np.append(new[1:], len(window))[:len(new)] - 1] + WINDOW - 1
+            if not len(recurring) or not len(window):
+                continue
+            new = np.flatnonzero(np.diff(place, prepend=-1))
+            size, own = np.diff(new, append=len(place)), seed[new]
+            # Of the even and the odd form of a seed, only one can be listed.
+            listed = recurring[np.minimum(np.searchsorted(recurring, own), len(recurring) - 1)]
+            common = listed == own + 1
+            known = (common | (listed == own)) & seeds.is_valid().to_numpy(zero_copy_only=False)[part.row[window[new]]]
+            first, last, key = window[new][known & ~common], (window[new] + size - 1)[known & ~common], own[known & ~common]
+            if (known & common).any():
+                single = window[np.repeat(known & common, size)]
+                first, last = np.concatenate([first, single]), np.concatenate([last, single])
+                key = np.concatenate([key, sequence_hashes(part.hashes(), WINDOW)[single].view(np.int64)])
+            last = last + WINDOW - 1
             row, data = part.row[first], part.data.tobytes()
             text = [b" ".join(data[i:j].split()) for i, j in zip(part.start[first].tolist(), part.end[last].tolist())]
             source = pa.array(part.first_row + row)
             yield pa.RecordBatch.from_arrays(
-                [batch.column(0).take(source), batch.column(1).take(source), pa.array((key[new] >> 32).astype(np.int32)),
+                [batch.column(0).take(source), batch.column(1).take(source), pa.array((key >> 32).astype(np.int32)),
                  pa.array((first - part.bounds()[row]).astype(np.int32)), pa.array(text, pa.binary()).cast(pa.string())],
                 ["id", "digest", "key", "at", "segment"])
 
