@@ -152,3 +152,22 @@ def test_closed_months_stay_as_they_are(spark, tmp_path):
     assert close_months(sales, path, "2024-03-02") and not close_months(sales, path, "2024-03-02")
     assert postings() == first + [("2024-02-01", "2024-01-01", 2.0), ("2024-02-01", "2024-02-01", 3.0)]
     assert close_months(sales, path) and postings()[-1] == ("2024-05-01", "2024-05-01", 9.0)
+
+
+def test_missing_sale_numbers(spark):
+    """Made-up lines: a day over the turn of the counter, a day without gaps, one number twice, other stores."""
+    from tillroll.operators.feed_quality import missing_sale_numbers
+    days = {"pos1_20240101_1.txt": [99997, 99999, 0, 3], "pos1_20240102_1.txt": [4, 5], "pos1_20240102_2.txt": [5, 5, 4],
+            "pos1_20240104_1.txt": [5], "pos1_20240105_1.txt": [9], "pos2_20240101_1.txt": [7], "other.txt": [50]}
+    lines = [(name, f"{n:05d} rest") for name, numbers in days.items() for n in numbers] + [("pos1_20240105_1.txt", "12a45"), ("pos2_20240101_1.txt", "")]
+    found = missing_sale_numbers(spark.createDataFrame(lines, "feed_file string, value string"))
+    assert sorted((r[0], r[1].day, r[2].day, *r[3:]) for r in found.collect()) == [
+        ("1", 1, 1, 1, 2, 2), ("1", 1, 1, 99998, 99998, 1), ("1", 4, 5, 6, 8, 3)]
+
+
+def test_a_day_with_every_sale_number_begins_at_zero(spark):
+    from tillroll.operators.feed_quality import missing_sale_numbers
+    whole = spark.range(100_000).selectExpr("'pos1_20240102_1.txt' feed_file", "lpad(id, 5, '0') value")
+    rest = spark.createDataFrame([("pos1_20240101_1.txt", "99990"), ("pos1_20240103_1.txt", "00002")], whole.schema)
+    found = missing_sale_numbers(whole.union(rest)).collect()
+    assert sorted((r[1].day, r[2].day, *r[3:]) for r in found) == [(1, 2, 99991, 99999, 9), (2, 3, 0, 1, 2)]

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillroll.functions.dates import utc_date
@@ -165,3 +165,44 @@ def store_delivery_delays(profile: DataFrame) -> DataFrame:
                 F.percentile("delay_days", 0.5).alias("median_delay_days"),
                 F.percentile("delay_days", 0.9).alias("p90_delay_days"),
                 F.max("delay_days").alias("max_delay_days")))
+
+
+SALE_NUMBERS = 100_000
+
+
+def missing_sale_numbers(lines: DataFrame) -> DataFrame:
+    """Runs of sale numbers that a store skipped, within a business day and from one day to the next.
+
+    Stores count sales upwards and go on with 0 after 99999.  Where a day began is not recorded, so
+    the longest run of numbers it lacks is taken to lie outside it.  Lines that do not begin with
+    five digits and files with another kind of name are left out; repeated lines add nothing.
+
+    A store's day is one row holding its distinct numbers, of which there are at most 100,000, so the
+    feed is shuffled once, after its repeats are removed where they are read.
+    """
+    def wrap(number):
+        return F.pmod(number, F.lit(SALE_NUMBERS))
+
+    def gap(before, after, day_before):
+        return F.struct((-wrap(after - before - 1)).alias("order"), wrap(before + 1).alias("first_missing"),
+                        wrap(after - 1).alias("last_missing"), day_before.alias("day_before"))
+
+    days = (lines.where(F.col("value").rlike("^[0-9]{5}"))
+            .select(F.regexp_extract("feed_file", FEED_NAME_RE, 1).alias("store"), business_day(F.col("feed_file")).alias("day"),
+                    F.substring("value", 1, 5).cast("int").alias("number"))
+            .where("day is not null")
+            .groupBy("store", "day").agg(F.sort_array(F.collect_set("number")).alias("numbers")))
+    # The number before the least one is the greatest.
+    gaps = F.transform("numbers", lambda n, i: gap(F.element_at("numbers", F.when(i == 0, -1).otherwise(i)), n, F.col("day")))
+    days = (days.select("store", "day", F.filter(gaps, lambda g: g["order"] < 0).alias("gaps"))
+            .withColumn("outside", F.array_min("gaps"))
+            .select("store", "day", F.filter("gaps", lambda g: g != F.col("outside")).alias("gaps"),
+                    F.coalesce(wrap(F.col("outside.last_missing") + 1), F.lit(0)).alias("first"),
+                    F.coalesce(wrap(F.col("outside.first_missing") - 1), F.lit(SALE_NUMBERS - 1)).alias("last")))
+    by_day = Window.partitionBy("store").orderBy("day")
+    days = days.withColumns({"last_before": F.lag("last").over(by_day), "day_before": F.lag("day").over(by_day)})
+    between = F.filter(F.array(gap(F.col("last_before"), F.col("first"), F.col("day_before"))),
+                       lambda g: (F.col("last_before") != F.col("first")) & (g["order"] < 0))
+    return (days.select("store", F.col("day").alias("day_after"), F.explode(F.concat("gaps", between)).alias("gap"))
+            .select("store", "gap.day_before", "day_after", "gap.first_missing", "gap.last_missing",
+                    (-F.col("gap.order")).alias("missing_count")))

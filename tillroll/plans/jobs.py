@@ -428,6 +428,11 @@ def store_delivery_delays(spark, tables_dir) -> DataFrame:
     return feed_quality.store_delivery_delays(profile.select("feed_file", "delay_days"))
 
 
+def sale_number_gaps(spark, tables_dir) -> DataFrame:
+    """Sale numbers missing from each store's deliveries, to trace lost or suppressed sales."""
+    return feed_quality.missing_sale_numbers(_t(spark, tables_dir).feed_lines)
+
+
 def sales_month_close(spark, tables_dir) -> DataFrame:
     """Product sales by the month they are posted to: late sales go to the month still open when they came.
 

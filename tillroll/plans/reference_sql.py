@@ -406,3 +406,24 @@ RELATED_PRODUCTS_SQL = "WITH classified AS (" + SALES_DECODE_QUARANTINE_SQL + ""
   SELECT *, row_number() OVER (PARTITION BY product_id ORDER BY similarity DESC, related_product_id) AS rank FROM scored
 )
 SELECT product_id, CAST(rank AS INTEGER) AS rank, related_product_id, shared_buyers, similarity FROM ranked WHERE rank <= 10"""
+
+SALE_NUMBER_GAPS_SQL = r"""
+WITH numbers AS (
+  SELECT DISTINCT regexp_extract(feed_file, '^pos([0-9]+)_', 1) AS store,
+         CAST(try_strptime(regexp_extract(feed_file, '^pos[0-9]+_([0-9]{8})_[0-9]+\.txt$', 1), '%Y%m%d') AS DATE) AS day,
+         CAST(left(value, 5) AS INTEGER) AS n
+  FROM sale_feed WHERE regexp_full_match(left(value, 5), '[0-9]{5}')
+), circle AS (
+  SELECT *, coalesce(lag(n) OVER (PARTITION BY store, day ORDER BY n), max(n) OVER (PARTITION BY store, day)) AS p
+  FROM numbers WHERE day IS NOT NULL
+), opening AS (
+  SELECT store, day, n AS first_number FROM circle
+  QUALIFY row_number() OVER (PARTITION BY store, day ORDER BY (n - p + 99999) % 100000 DESC, (p + 1) % 100000) = 1
+), neighbours AS (
+  SELECT store, day AS day_after, n, lag(day) OVER w AS day_before, lag(n) OVER w AS before
+  FROM numbers JOIN opening USING (store, day)
+  WINDOW w AS (PARTITION BY store ORDER BY day, (n - first_number + 100000) % 100000)
+)
+SELECT store, day_before, day_after, CAST((before + 1) % 100000 AS INTEGER) AS first_missing,
+       CAST((n + 99999) % 100000 AS INTEGER) AS last_missing, CAST((n - before + 99999) % 100000 AS INTEGER) AS missing_count
+FROM neighbours WHERE before <> n AND (before + 1) % 100000 <> n"""
