@@ -47,6 +47,7 @@ CASES = [
     ("sales_typed_landing", R.SALES_TYPED_LANDING_SQL),
     ("customer_first_purchase_cohorts", R.CUSTOMER_FIRST_PURCHASE_COHORTS_SQL),
     ("store_delivery_delays", R.STORE_DELIVERY_DELAYS_SQL),
+    ("report_change_delivery", R.REPORT_CHANGE_DELIVERY_SQL),
     ("sale_number_gaps", R.SALE_NUMBER_GAPS_SQL),
     ("sales_month_close", R.SALES_MONTH_CLOSE_SQL),
     ("sales_day_completeness", R.SALES_DAY_COMPLETENESS_SQL),

@@ -456,3 +456,23 @@ def related_products(spark, tables_dir) -> DataFrame:
     """The ten products whose buyers overlap most with each product's own."""
     from tillroll.operators.affinity import related_products as related
     return related(_t(spark, tables_dir).classified().where("status = 'ok'"))
+
+
+def report_change_delivery(spark, tables_dir) -> DataFrame:
+    """Rows of both daily reports that are new, changed or gone, in three deliveries over growing input.
+
+    The first two take what had come by the start and the middle of 2024, the last takes everything.
+    """
+    from tillroll.plans.deliveries import both_reports, deliver_changes, read_deliveries
+    from tillroll.sources.register import register_file_date
+    t, path = _t(spark, tables_dir), _scratch(spark, "report-changes")
+    sales, register = t.sales(keep=("received_at",)), t.register()
+    for delivery, day in enumerate(("2024-01-01", "2024-07-01", None), 1):
+        if day is None:
+            own_sales, own_register = sales, register
+        else:
+            own_sales = sales.where(F.col("received_at") < F.lit(f"{day}T00:00:00Z").cast("timestamp"))
+            own_register = register.where(register_file_date(F.col("file_name")) < F.lit(day).cast("date"))
+        deliver_changes(both_reports(reports.customer_daily_summary(own_sales, own_register),
+                                     reports.product_daily_balance(own_sales)), path, delivery)
+    return read_deliveries(spark, path)

@@ -427,3 +427,31 @@ WITH numbers AS (
 SELECT store, day_before, day_after, CAST((before + 1) % 100000 AS INTEGER) AS first_missing,
        CAST((n + 99999) % 100000 AS INTEGER) AS last_missing, CAST((n - before + 99999) % 100000 AS INTEGER) AS missing_count
 FROM neighbours WHERE before <> n AND (before + 1) % 100000 <> n"""
+
+REPORT_CHANGE_DELIVERY_SQL = _with(_DECODED, _REGISTER) + f"""
+, moments(delivery, until) AS (VALUES (1, DATE '2024-01-01'), (2, DATE '2024-07-01'), (3, DATE '9999-12-31'))
+, own_sales AS (SELECT * FROM decoded JOIN moments ON CAST(received_at AT TIME ZONE 'UTC' AS TIMESTAMP) < until)
+, own_register AS (SELECT delivery, customer_id, name FROM reg JOIN moments ON file_date < until OR delivery = 3)
+, named AS (
+  SELECT s.*, coalesce(r.name, {UNIDENTIFIED_SQL}) AS name
+  FROM own_sales s LEFT JOIN own_register r ON s.customer_id = r.customer_id AND s.delivery = r.delivery
+), reports AS (
+  SELECT delivery, 'customer_summary' AS report, customer_id, name, NULL::INTEGER AS product_id, sale_date, {_metrics()}
+  FROM named GROUP BY delivery, customer_id, name, sale_date
+  UNION ALL
+  SELECT delivery, 'product_balance', NULL, NULL, product_id, sale_date, {_metrics()}
+  FROM own_sales GROUP BY delivery, product_id, sale_date
+), states AS (
+  SELECT *, 1 AS is_new FROM reports
+  UNION ALL SELECT * REPLACE (delivery + 1 AS delivery), 0 FROM reports WHERE delivery < 3
+), compared AS (
+  SELECT delivery, report, customer_id, name, product_id, sale_date, sum(is_new) AS now, count(*) - sum(is_new) AS before,
+         max(total_amount) FILTER (is_new = 1) AS total_amount, max(sale_count) FILTER (is_new = 1) AS sale_count,
+         max(avg_ticket) FILTER (is_new = 1) AS avg_ticket, max(total_amount) FILTER (is_new = 0) AS old_total,
+         max(sale_count) FILTER (is_new = 0) AS old_count, max(avg_ticket) FILTER (is_new = 0) AS old_ticket
+  FROM states GROUP BY ALL
+)
+SELECT delivery, CASE WHEN before = 0 THEN 'insert' WHEN now = 0 THEN 'delete' ELSE 'update' END AS change,
+       report, customer_id, name, product_id, sale_date, total_amount, sale_count, avg_ticket
+FROM compared
+WHERE now <> before OR total_amount IS DISTINCT FROM old_total OR sale_count <> old_count OR avg_ticket IS DISTINCT FROM old_ticket"""
