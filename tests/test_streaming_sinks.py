@@ -61,6 +61,12 @@ def test_report_streams_survive_a_stop(spark, tmp_path, arrivals):
         (7, "Ana Lima", D2, Decimal("1.75"), 2, Decimal("0.88"))], key=str)
 
 
+def test_report_streams_hold_no_groups_of_earlier_batches(spark, tmp_path, arrivals):
+    query = reports.customer_summary_stream(spark, arrivals, str(tmp_path / "customer"), str(tmp_path / "c"), 1)
+    query.awaitTermination()
+    assert [batch["stateOperators"] for batch in query.recentProgress if batch["numInputRows"]] == [[]] * len(SALES)
+
+
 def test_landing_and_monitors_survive_a_stop(spark, tmp_path, arrivals):
     path = {name: str(tmp_path / name) for name in ("landed", "clean", "bad", "state", "seen", "c1", "c2", "c3")}
     stop_and_resume(lambda: landing.land(spark, arrivals, path["landed"], path["c1"], 1))
