@@ -53,16 +53,16 @@ def error_summary(classified_with_time: DataFrame) -> DataFrame:
 def duplicate_lines(lines: DataFrame) -> DataFrame:
     """Line texts delivered on two or more lines of the whole feed (exact text match).
 
-    Few lines repeat and some carry long trailers, so 128-bit hashes are counted first and only
-    the texts of repeated hashes are grouped.
+    Few lines repeat and some carry long trailers, so 64-bit hashes are counted first and only
+    the texts of repeated hashes are grouped.  Two texts that share a hash are told apart there.
     """
     text = strip_cr(F.col("value"))
     keyed = lines.select(text.alias("line_text"), "feed_file", "received_at").where(~is_blank(F.col("line_text")))
-    keyed = keyed.withColumns({"h1": F.xxhash64("line_text"), "h2": F.xxhash64(F.lit(1), F.col("line_text"))})
-    repeated = keyed.groupBy("h1", "h2").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("h1", "h2")
+    keyed = keyed.withColumn("hash", F.xxhash64("line_text"))
+    repeated = keyed.groupBy("hash").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("hash")
     checkpoint_root(lines.sparkSession)
     repeated = bounded_broadcast(repeated.checkpoint(), BROADCAST_BYTES)
-    return (keyed.join(repeated, ["h1", "h2"], "left_semi").groupBy("line_text").agg(
+    return (keyed.join(repeated, "hash", "left_semi").groupBy("line_text").agg(
         F.count(F.lit(1)).alias("occurrences"),
         F.countDistinct("feed_file").alias("files"),
         F.min("received_at").alias("first_received_at"))
