@@ -137,6 +137,20 @@ def test_anomalies_of_known_sales(spark):
         (monday, Decimal("100.00")), (monday + dt.timedelta(1), Decimal("500.00"))}
 
 
+def test_anomalies_read_the_sales_twice(spark):
+    # One sale a day, made up for the test; each reading of an amount is counted.
+    read = spark.sparkContext.accumulator(0)
+
+    def counted(amount):
+        read.add(1)
+        return amount
+    rows = [(1, 5, dt.date(2024, 1, 1) + dt.timedelta(n), Decimal(10)) for n in range(20)]
+    sales = spark.createDataFrame(rows, SALES_SCHEMA)
+    sales = sales.withColumn("amount", F.udf(counted, "decimal(10,2)").asNondeterministic()("amount"))
+    assert amount_anomalies(sales).collect() == []
+    assert read.value == 2 * len(rows)
+
+
 def test_closed_months_stay_as_they_are(spark, tmp_path):
     from tillroll.plans.ledger import close_months, read_ledger
     rows = [(1, 7, "5.00", "2024-01-10", "2024-01-11"), (2, 7, "2.00", "2024-01-10", "2024-02-02"), (3, 7, "1.00", None, "2024-02-01"),

@@ -22,10 +22,13 @@ def amount_anomalies(sales: DataFrame, fence: float = 3.0, min_history: int = 30
     dated = sales.where(F.col("product_id").isNotNull() & F.col("amount").isNotNull()
                         & F.col("sale_date").isNotNull()).withColumn("weekday", F.dayofweek("sale_date"))
     quartiles = F.percentile_approx("amount", F.array(F.lit(0.25), F.lit(0.5), F.lit(0.75)), accuracy)
-    whole = dated.groupBy("product_id").agg(F.count(F.lit(1)).alias("all_history"), quartiles.alias("all_q"))
+    checkpoint_root(sales.sparkSession)
+    # One pass over the sales gives both kinds of groups; those of all days have no weekday.
+    groups = (dated.groupingSets([["product_id", "weekday"], ["product_id"]], "product_id", "weekday")
+              .agg(F.count(F.lit(1)).alias("history"), quartiles.alias("q")).checkpoint())
+    whole = groups.where("weekday is null").select("product_id", F.col("history").alias("all_history"), F.col("q").alias("all_q"))
     enough = F.col("history") >= min_history
-    stats = (dated.groupBy("product_id", "weekday").agg(F.count(F.lit(1)).alias("history"), quartiles.alias("q"))
-             .join(whole, "product_id")
+    stats = (groups.where("weekday is not null").join(whole, "product_id")
              .select("product_id", "weekday", F.when(enough, F.col("history")).otherwise(F.col("all_history")).alias("history"),
                      F.when(enough, F.col("q")).otherwise(F.col("all_q")).alias("q"))
              .select("product_id", "weekday", "history",
@@ -33,7 +36,6 @@ def amount_anomalies(sales: DataFrame, fence: float = 3.0, min_history: int = 30
     iqr = F.col("q3") - F.col("q1")
     stats = stats.select("*", (F.col("q1") - F.lit(fence) * iqr).alias("lower_fence"),
                          (F.col("q3") + F.lit(fence) * iqr).alias("upper_fence"))
-    checkpoint_root(sales.sparkSession)
     # A row per product and weekday: broadcast unless there are very many products, so that raw sales stay where they are.
     flagged = dated.join(bounded_broadcast(stats.checkpoint(), BROADCAST_BYTES), ["product_id", "weekday"])
     return (flagged.where((F.col("amount") < F.col("lower_fence")) | (F.col("amount") > F.col("upper_fence")))
