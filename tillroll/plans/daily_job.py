@@ -1,9 +1,9 @@
 """The daily sales job: register CSV and fixed-width sales files in, two
 date-partitioned reports out.
 
-Each report sums the sales straight to its own (id, date) groups, with partial
-sums before the shuffle, so no table near the size of the feed is stored or
-moved.  Session, paths, format and overwrite policy are arguments; errors
+The files are read and decoded once; the typed sales stay on the executors' disks
+until both reports are written.  Each report sums them straight to its own
+(id, date) groups, with partial sums before the shuffle.  Session, paths, format and overwrite policy are arguments; errors
 (a missing input, an unknown format) propagate to the caller, and the
 format is checked before any output is touched.
 """
@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillroll.operators.reports import customer_daily_summary, product_daily_balance, reconcile
+from tillroll.session import checkpoint_root, computed_once
 from tillroll.sinks.reports import check_format, read_table, write_table
 from tillroll.sources.feed import decode_sales, read_feed_files
 from tillroll.sources.register import read_register_csv
@@ -56,10 +57,10 @@ def run(spark: SparkSession, register_path: str, sales_path: str, customer_out:
     """
     check_format(fmt)
     register = read_register_csv(spark, register_path)
-    sales = decode_sales(read_feed_files(spark, sales_path))
-    write_reports(sales, register, customer_out, product_out, fmt, partition_by, overwrite, label_unmatched)
-    if reconciliation_out:
-        reconcile_written(spark, sales, customer_out, product_out, reconciliation_out, fmt)
+    with computed_once(decode_sales(read_feed_files(spark, sales_path))) as sales:
+        write_reports(sales, register, customer_out, product_out, fmt, partition_by, overwrite, label_unmatched)
+        if reconciliation_out:
+            reconcile_written(spark, sales, customer_out, product_out, reconciliation_out, fmt)
 
 
 def read_reports(spark: SparkSession, customer_out: str, product_out: str, fmt: str = "csv") -> DataFrame:
@@ -83,13 +84,16 @@ def sales_of_dates(all_sales: DataFrame, batch_sales: DataFrame) -> DataFrame:
     """The sales whose date, or missing date, occurs in ``batch_sales``.
 
     Dated sales are matched by plain equality, so a sales table partitioned by date is read only
-    for those dates.  The dates are distinct days, few enough to broadcast at any feed size.
+    for those dates.  The dates are distinct days, few enough to broadcast at any feed size, and are
+    found in one pass over the batch.
     """
+    checkpoint_root(batch_sales.sparkSession)
+    found = batch_sales.select("sale_date").distinct().checkpoint()
     # A comparison leaves out missing dates as a NULL test would, and only a comparison makes Spark
     # expect few dates and prune the partitions of the other table by them.
-    dates = batch_sales.where("sale_date >= date'0001-01-01'").select("sale_date").distinct()
+    dates = found.where("sale_date >= date'0001-01-01'")
     touched = all_sales.join(F.broadcast(dates), "sale_date", "left_semi").select(all_sales.columns)
-    if batch_sales.where("sale_date is null").isEmpty():
+    if found.where("sale_date is null").isEmpty():
         return touched
     return touched.unionByName(all_sales.where("sale_date is null"))
 
