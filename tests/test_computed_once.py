@@ -3,8 +3,10 @@
 import pytest
 from pyspark.sql import functions as F
 
-from tillroll.plans import daily_job
+from tillroll.operators.reports import product_daily_balance
+from tillroll.plans import audit, daily_job
 from tillroll.session import computed_once
+from tillroll.sinks.reports import write_table
 from tillroll.sources.feed import decode_sales
 
 LINES = ["0000100004000070000150020250301", "0000200004000070000250020250302", "0000300005000080000350020250302"]
@@ -48,3 +50,12 @@ def test_late_batch_is_read_once_for_its_dates(spark, counted):
     sales = decode_sales(spark.createDataFrame([(line,) for line in LINES], "value string"))
     touched = daily_job.sales_of_dates(sales, count(sales.where("sale_id > 1")))
     assert touched.count() == 2 and touched.count() == 2 and seen.value == 2
+
+
+def test_repair_computes_the_expected_report_once(spark, tmp_path, counted):
+    count, seen = counted
+    report = product_daily_balance(decode_sales(spark.createDataFrame([(line,) for line in LINES], "value string")))
+    write_table(report.where("sale_date = date'2025-03-01'"), str(tmp_path / "report"), "parquet")
+    found = audit.repair(spark, str(tmp_path / "report"), count(report), "balance", str(tmp_path / "audit"))
+    assert {(r.sale_date.day, r.status, r.repaired_rows) for r in found.collect()} == {(1, "ok", 1), (2, "missing", 2)}
+    assert seen.value == 3

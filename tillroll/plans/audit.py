@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillroll.session import checkpoint_root
+from tillroll.session import checkpoint_root, computed_once
 from tillroll.sinks.reports import read_table, write_table
 
 AUDIT_COLUMNS = ("report", "sale_date", "status", "stored_rows", "expected_rows", "repaired_rows", "stored_total", "expected_total")
@@ -43,18 +43,20 @@ def audit(stored: DataFrame, expected: DataFrame) -> DataFrame:
 def repair(spark: SparkSession, path: str, expected: DataFrame, report: str, audit_path: str, fmt: str = "parquet") -> DataFrame:
     """Audit the report written at ``path``, rewrite the dates that fail, and store the audit.
 
-    Dates that should not exist are emptied; files of sound dates are not touched.  Returns the audit
+    Dates that should not exist are emptied; files of sound dates are not touched.  ``expected`` is
+    computed once, however many dates fail.  Returns the audit
     with ``repaired_rows``, the rows of each date read back afterwards.
     """
     checkpoint_root(spark)
-    found = audit(read_table(spark, path, expected.schema, fmt), expected).checkpoint()
-    wrong = found.where("status <> 'ok'").select("sale_date", "status")
-    # A report has one row per day here, so these lists stay short at any feed size.
-    emptied = [r.sale_date and str(r.sale_date) for r in wrong.where("status = 'unexpected'").collect()]
-    if not wrong.isEmpty():
-        dates = F.broadcast(wrong.select(F.col("sale_date").alias("wrong_date")))
-        rows = expected.join(dates, F.col("sale_date").eqNullSafe(F.col("wrong_date")), "left_semi")
-        write_table(rows, path, fmt, overwrite="partitions", emptied=emptied)
+    with computed_once(expected):
+        found = audit(read_table(spark, path, expected.schema, fmt), expected).checkpoint()
+        wrong = found.where("status <> 'ok'").select("sale_date", "status")
+        # A report has one row per day here, so these lists stay short at any feed size.
+        emptied = [r.sale_date and str(r.sale_date) for r in wrong.where("status = 'unexpected'").collect()]
+        if not wrong.isEmpty():
+            dates = F.broadcast(wrong.select(F.col("sale_date").alias("wrong_date")))
+            rows = expected.join(dates, F.col("sale_date").eqNullSafe(F.col("wrong_date")), "left_semi")
+            write_table(rows, path, fmt, overwrite="partitions", emptied=emptied)
     repaired = (read_table(spark, path, expected.schema, fmt).groupBy(F.col("sale_date").alias("own_date"))
                 .agg(F.count("*").alias("repaired_rows")))
     result = (found.join(repaired, F.col("sale_date").eqNullSafe(F.col("own_date")), "left")
