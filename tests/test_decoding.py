@@ -98,3 +98,18 @@ def test_feed_is_read_without_a_shuffle(spark, tmp_path):
     spark.range(3).write.parquet(str(tmp_path / "feed"))
     plan = read_feed_table(spark, str(tmp_path / "feed"))._jdf.queryExecution().executedPlan().toString()
     assert "Exchange" not in plan
+
+
+def test_dates_in_any_order_are_real_calendar_days(spark):
+    from tillroll.functions.fixed_width import parse_date
+    texts = {"yyyyMMdd": ["20240229", "20230229", "00000101", "2024022", "2024-1-1", "99991231"],
+             "dd/MM/yyyy": ["29/02/2024", "29022024", "31/04/2024", "01/01/0000"], "yyMMdd": ["240229", "240230"]}
+    got = {fmt: [r[0] for r in spark.createDataFrame([(t,) for t in found], "t string").select(parse_date(F.col("t"), fmt)).collect()]
+           for fmt, found in texts.items()}
+    leap = dt.date(2024, 2, 29)
+    assert got == {"yyyyMMdd": [leap, None, None, None, None, dt.date(9999, 12, 31)], "dd/MM/yyyy": [leap, None, None, None], "yyMMdd": [leap, None]}
+
+
+def test_a_line_is_looked_at_once_for_all_its_fields(lines):
+    plan = decode_sales(lines)._jdf.queryExecution().optimizedPlan().toString().lower()
+    assert plan.count("^[0-9]{31}") == 1 and plan.count("endswith") == 1
